@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.codes import FINISHED_INVESTIGATION
 from casewatch.functions.rates import pct
-from casewatch.operators.enrich import small_side
+from casewatch.operators.enrich import contact_rollup_per_case, small_side
 
 GREEN, YELLOW = 95.0, 85.0
 
@@ -299,3 +299,36 @@ def completeness_trend(cases: DataFrame, drop_points: float = 5.0) -> DataFrame:
             .alias("quality_alert"),
         )
     )
+
+
+def jurisdiction_scorecard(cases: DataFrame, contacts: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """Yearly scorecard per jurisdiction: incidence, completeness grade,
+    share of finished investigations closed within 21 days, secondary attack rate.
+
+    Contacts are rolled up per case before the one-to-one join to cases, and
+    the jurisdiction attributes are joined after the aggregate.
+    """
+    per_case = contact_rollup_per_case(contacts).select("case_id", "n_contacts_identified", "n_contacts_became_case")
+    dated = cases.where(F.col("jurisdiction_id").isNotNull() & F.col("report_date").isNotNull())
+    finished = F.col("investigation_status").isin(*FINISHED_INVESTIGATION) & F.col("days_to_close").isNotNull()
+    agg = (
+        dated.join(per_case, "case_id", "left")
+        .groupBy("jurisdiction_id", F.year("report_date").cast("int").alias("report_year"))
+        .agg(
+            F.count("*").alias("case_count"),
+            F.avg("completeness_score").alias("_mean"),
+            F.count_if(finished).alias("_finished"),
+            F.count_if(finished & (F.col("days_to_close") <= 21)).alias("_on_time"),
+            F.sum("n_contacts_identified").alias("_contacts"),
+            F.sum("n_contacts_became_case").alias("_became"),
+        )
+    )
+    dim = small_side(jurisdictions.select("jurisdiction_id", "population_2022"))
+    return agg.join(dim, "jurisdiction_id", "left").select(
+        "jurisdiction_id", "report_year", "case_count",
+        pct("case_count", "population_2022", digits=2, scale=100_000).alias("incidence_per_100k"),
+        F.round("_mean", 1).alias("completeness_mean"),
+        completeness_grade(F.col("_mean")).alias("completeness_status"),
+        pct("_on_time", "_finished").alias("pct_meeting_target"),
+        pct("_became", "_contacts").alias("secondary_attack_rate"),
+    )

@@ -14,7 +14,17 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.functions.dates import parse_date
-from casewatch.operators import cleaning, enrich, metrics, outbreak, quality, reporting, statistics, tracing
+from casewatch.operators import (
+    approximate,
+    cleaning,
+    enrich,
+    metrics,
+    outbreak,
+    quality,
+    reporting,
+    statistics,
+    tracing,
+)
 from casewatch.sources.tables import load_tables, read_table
 from casewatch.sources.workspace import join, shared_dir
 
@@ -396,3 +406,20 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_row_counts(load_tables(spark, data_dir))
+
+
+# scorecard and approximate aggregates --------------------------------------------
+
+
+def jurisdiction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.jurisdiction_scorecard(
+        _cases(spark, data_dir), _contacts(spark, data_dir), _jurisdictions(spark, data_dir)
+    )
+
+
+def approx_weekly_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_weekly_distinct_cases(_raw(spark, data_dir, "case_reports"))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_duration_quantiles(_cases(spark, data_dir))

@@ -78,4 +78,11 @@ REFERENCE_SQL = {
     "validation_suite": quality_sql.VALIDATION_SUITE_SQL,
     "constraint_audit": quality_sql.CONSTRAINT_AUDIT_SQL,
     "table_row_counts": quality_sql.TABLE_ROW_COUNTS_SQL,
+    "jurisdiction_scorecard": metrics_sql.JURISDICTION_SCORECARD_SQL,
+}
+
+from casewatch.operators import loading_sql  # noqa: E402
+
+RUN_REFERENCE_SQL = {
+    "constrained_load": loading_sql.CONSTRAINED_LOAD_SQL,
 }
