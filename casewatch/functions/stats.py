@@ -15,6 +15,7 @@ import sys
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _EPS = 1e-15
 _MAX_ITER = 10_000
@@ -70,7 +71,7 @@ def chi2_sf(x: float | None, df: float | None) -> float | None:
     return _upper_fraction(a, h)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_upper_tail(x: pd.Series, df: pd.Series) -> pd.Series:
     """Vectorized ``chi2_sf`` for the one-row result of an association test."""
     return pd.Series(

@@ -153,8 +153,14 @@ def clean_cases(cases: DataFrame) -> DataFrame:
 
     ``case_status`` is not repaired. One shuffle (the deduplication).
     """
-    out = first_per_key(cases, "case_id")
-    out = standardize_dates(out, CASE_DATE_COLS)
+    return tidy_case_rows(first_per_key(cases, "case_id"))
+
+
+def tidy_case_rows(reports: DataFrame) -> DataFrame:
+    """The row-by-row part of case cleaning (no deduplication): typed dates,
+    repaired codes, age group, ISO week and quality flags. Narrow projections
+    only, so it also runs on a stream."""
+    out = standardize_dates(reports, CASE_DATE_COLS)
     out = repair_codes(out, CASE_CODE_REPAIRS)
     out = derive_age_group(out)
     out = add_epi_week(out, "report_date")
