@@ -93,36 +93,41 @@ def iso_week_monday(year: Column, week: Column) -> Column:
     return F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7)
 
 
-def rolling_alerts(weekly: DataFrame, weeks: int = 4, multiplier: float = 2.0) -> DataFrame:
-    """Alert when a week's count exceeds ``multiplier`` x the mean of the previous
-    ``weeks`` weeks, missing weeks counted as zero.
-
-    ``weekly`` has ``disease_name, epi_year, epi_week_num, case_count`` (the
-    weekly series). The spine runs over every ISO week between the earliest
-    and the latest week of any disease, for each disease with a count; it is
-    generated per disease with ``sequence`` + ``explode`` (one row per output
-    week) rather than by joining diseases to weeks.
+def filled_weekly_series(weekly: DataFrame) -> DataFrame:
+    """Zero-filled weekly series: ``disease_name, week_start, case_count``.
+
+    ``weekly`` has ``disease_name, epi_year, epi_week_num, case_count``. The
+    spine runs over every ISO week between the earliest and the latest week
+    of any disease, for each disease with a count; it is generated per
+    disease with ``sequence`` + ``explode`` (one row per output week) rather
+    than by joining diseases to weeks.
     """
     series = weekly.select(
-        "disease_name", iso_week_monday(F.col("epi_year"), F.col("epi_week_num")).alias("_monday"), "case_count"
+        "disease_name", iso_week_monday(F.col("epi_year"), F.col("epi_week_num")).alias("week_start"), "case_count"
     )
-    per_disease = series.groupBy("disease_name").agg(F.min("_monday").alias("_lo"), F.max("_monday").alias("_hi"))
+    per_disease = series.groupBy("disease_name").agg(F.min("week_start").alias("_lo"), F.max("week_start").alias("_hi"))
     everyone = Window.partitionBy()
     bounds = per_disease.select(
         "disease_name", F.min("_lo").over(everyone).alias("_first"), F.max("_hi").over(everyone).alias("_last")
     )
     spine = bounds.select(
-        "disease_name", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("_monday")
+        "disease_name", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start")
     )
-    filled = spine.join(series, ["disease_name", "_monday"], "left").withColumn(
+    return spine.join(series, ["disease_name", "week_start"], "left").withColumn(
         "case_count", F.coalesce("case_count", F.lit(0).cast("bigint"))
     )
-    w = Window.partitionBy("disease_name").orderBy("_monday").rowsBetween(-weeks, -1)
+
+
+def rolling_alerts(weekly: DataFrame, weeks: int = 4, multiplier: float = 2.0) -> DataFrame:
+    """Alert when a week's count exceeds ``multiplier`` x the mean of the previous
+    ``weeks`` weeks of the zero-filled series; the mean is null until ``weeks`` precede."""
+    filled = filled_weekly_series(weekly)
+    w = Window.partitionBy("disease_name").orderBy("week_start").rowsBetween(-weeks, -1)
     mean = F.when(F.count("case_count").over(w) == weeks, F.avg("case_count").over(w))
     return filled.withColumn("rolling_mean", mean).select(
         "disease_name",
-        iso_week_year_of("_monday").alias("epi_year"),
-        F.weekofyear("_monday").cast("int").alias("epi_week_num"),
+        iso_week_year_of("week_start").alias("epi_year"),
+        F.weekofyear("week_start").cast("int").alias("epi_week_num"),
         "case_count",
         "rolling_mean",
         F.coalesce(F.col("case_count") > F.lit(multiplier) * F.col("rolling_mean"), F.lit(False)).alias("alert"),

@@ -180,3 +180,69 @@ def chi_square(df: DataFrame, row: str = "age_group", col: str = "sex") -> DataF
         F.sqrt(F.col("chi_square") / (F.col("chi_square") + F.col("_n"))).alias("contingency_coefficient"),
         F.sqrt(F.try_divide(F.col("chi_square"), F.col("_n") * F.col("_k"))).alias("cramers_v"),
     )
+
+
+REPORT_COLUMNS = ("section", "table_name", "row_variable", "row_level", "column_variable", "column_level", "statistic", "value")
+
+
+def _long(df: DataFrame, section: str, table: str, row_var, row_col, col_var, col_col, stats) -> DataFrame:
+    """Reshape one statistics table to the report's long layout."""
+    def level(c):
+        return F.col(c).cast("string") if c else F.lit(None).cast("string")
+
+    base = df.select(
+        level(row_col).alias("row_level"), level(col_col).alias("column_level"),
+        *[F.col(s).cast("double").alias(s) for s in stats],
+    )
+    long = base.unpivot(["row_level", "column_level"], list(stats), "statistic", "value")
+    return long.select(
+        F.lit(section).alias("section"), F.lit(table).alias("table_name"),
+        F.lit(row_var).cast("string").alias("row_variable"), "row_level",
+        F.lit(col_var).cast("string").alias("column_variable"), "column_level", "statistic", "value",
+    )
+
+
+FREQ_STATS = ("frequency", "percent", "cumulative_frequency", "cumulative_percent")
+CROSS_STATS = ("frequency", "percent", "row_percent", "col_percent")
+SUMMARY_STATS = ("n", "mean", "median", "std", "min", "p25", "p75", "max")
+CHI_STATS = ("chi_square", "chi_df", "chi_p", "lr_chi_square", "lr_p", "mh_chi_square", "mh_df", "mh_p", "phi",
+             "contingency_coefficient", "cramers_v")
+
+
+def descriptive_report(cases: DataFrame) -> DataFrame:
+    """Descriptive surveillance and data-quality report in one long table.
+
+    Frequency tables (disease; status of finished investigations; seven
+    fields with missing as a level), two-way tables (disease by year,
+    hospitalization and death; age group by sex), association tests of age
+    group and sex, grouped statistics (score and days to close by disease,
+    score by jurisdiction) and the present/missing count of the score.
+    """
+    parts = [
+        _long(frequency_table(cases, "disease_name"), "frequency", "disease_name", "disease_name", "disease_name",
+              None, None, FREQ_STATS),
+        _long(frequency_table(cases.where(F.col("days_to_close").isNotNull()), "investigation_status"), "frequency",
+              "investigation_status_with_duration", "investigation_status", "investigation_status", None, None,
+              FREQ_STATS),
+        frequency_with_missing(cases).select(
+            F.lit("frequency_with_missing").alias("section"), F.lit("key_fields").alias("table_name"),
+            F.col("field").alias("row_variable"), F.col("level").alias("row_level"),
+            F.lit(None).cast("string").alias("column_variable"), F.lit(None).cast("string").alias("column_level"),
+            "frequency", "percent", "cumulative_frequency", "cumulative_percent",
+        ).unpivot(list(REPORT_COLUMNS[:6]), [F.col(s).cast("double").alias(s) for s in FREQ_STATS], "statistic", "value"),
+    ]
+    for row, col in (("disease_name", "epi_year"), ("disease_name", "hospitalized"), ("disease_name", "died"),
+                     ("age_group", "sex")):
+        parts.append(_long(crosstab(cases, row, col), "crosstab", f"{row}_by_{col}", row, row, col, col, CROSS_STATS))
+    parts.append(_long(chi_square(cases, "age_group", "sex"), "association", "age_group_by_sex", "age_group", None,
+                       "sex", None, CHI_STATS))
+    for value, by in (("completeness_score", "disease_name"), ("days_to_close", "disease_name"),
+                      ("completeness_score", "jurisdiction_id")):
+        parts.append(_long(grouped_statistics(cases, value, by), "grouped_statistics", f"{value}_by_{by}", by, by,
+                           None, None, SUMMARY_STATS))
+    parts.append(_long(observed_missing_counts(cases), "observed_missing", "completeness_score", None, None, None,
+                       None, ("n", "nmiss")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

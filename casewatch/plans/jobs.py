@@ -18,6 +18,8 @@ from casewatch.operators import (
     approximate,
     cleaning,
     enrich,
+    linkage,
+    modeling,
     metrics,
     outbreak,
     quality,
@@ -25,6 +27,7 @@ from casewatch.operators import (
     statistics,
     tracing,
 )
+from casewatch.sources.sinks import write_and_read
 from casewatch.sources.tables import load_tables, read_table
 from casewatch.sources.workspace import join, shared_dir
 
@@ -423,3 +426,34 @@ def approx_weekly_distinct_cases(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_duration_quantiles(_cases(spark, data_dir))
+
+
+def linked_report_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return linkage.linked_report_clusters(_raw(spark, data_dir, "case_reports"))
+
+
+# models ----------------------------------------------------------------------------
+
+
+def hospitalization_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the hospitalization model on cleaned cases and score all of them."""
+    cases = write_cleaned_cases(spark, data_dir)
+    return modeling.hospitalization_risk(cases, _jurisdictions(spark, data_dir))
+
+
+def weekly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-week forecast per disease from the zero-filled weekly series."""
+    return modeling.weekly_count_forecast(outbreak.filled_weekly_series(_weekly(spark, data_dir)))
+
+
+def write_cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned cases written once under the shared folder and read back, for
+    jobs that read them many times (model fitting iterates over them)."""
+    path = join(output_dir(spark, "cleaned_cases", data_dir), "cases_clean")
+    return write_and_read(spark, _cases(spark, data_dir), path)
+
+
+def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics report over cleaned cases written once and read back."""
+    return statistics.descriptive_report(write_cleaned_cases(spark, data_dir))
