@@ -1,92 +1,97 @@
 """Streaming building blocks over the case feed.
 
-* ``first_reports``: each case id's first report, emitted exactly once. A
-  ``applyInPandasWithState`` operator keyed by ``case_id`` remembers the
-  keys it has emitted in the state store (restored from the checkpoint after
-  a restart), so repeated deliveries and later corrections emit nothing.
-  Within a micro-batch the smallest ``record_seq`` wins; rows of one key are
-  read in Arrow chunks, so a hot key never has to fit in memory at once.
-* ``ChangelogSink``: a ``foreachBatch`` sink for update-mode aggregates. Each
-  micro-batch overwrites its own ``_batch`` partition, so a batch replayed
-  after a failure replaces its earlier attempt instead of adding to it; the
-  current table is the latest version of each key.
-* ``run_available``: process everything available now and stop.
-
-For very large key sets, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+The feed is read with ``readStream``; progress (which files or offsets are
+done) lives in the query checkpoint. Work happens in ``foreachBatch``
+functions that write durable tables, partitioned by micro-batch id:
+
+* ``FirstReportLog``: each case id's first report, stored once. A batch
+  keeps its smallest ``record_seq`` per case id, removes the ids already
+  stored by earlier batches (null-safe anti join on the stored ``case_id``
+  column only) and writes the rest to its own ``_batch`` partition. The
+  stored table is the set of seen keys, so it survives restarts with the
+  data. A batch replayed after a stop overwrites its own partition and
+  compares only with earlier partitions, so it writes the same rows again,
+  never twice.
+* ``DeltaLog``: per-batch additive aggregates (counts and sums of the new
+  first reports); the current result is the sum over batches. Late reports
+  simply add to the weeks or jurisdictions they belong to.
+
+Per-key work is done by Spark joins and aggregates, so a micro-batch costs
+a shuffle of its own rows plus a scan of one stored column, with no per-key
+Python calls.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.cloudpickle import register_pickle_by_value
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
+from casewatch.operators.cleaning import first_per_key
 from casewatch.schema import CASE_REPORTS
 
-STATE_SCHEMA = StructType([StructField("first_seq", LongType(), True)])
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _emit_first(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-record_seq row of a key the first time the key is seen."""
-    seen = state.exists
-    best = None
-    for pdf in chunks:
-        if seen or pdf.empty:
-            continue
-        row = pdf.loc[[pdf["record_seq"].idxmin()]]
-        if best is None or int(row["record_seq"].iloc[0]) < int(best["record_seq"].iloc[0]):
-            best = row
-    if best is not None:
-        state.update((int(best["record_seq"].iloc[0]),))
-        yield best
-
-
-def first_reports(feed: DataFrame, schema: StructType = CASE_REPORTS) -> DataFrame:
-    """Streaming first report per case id (null ids are one key); all columns unchanged."""
-    cols = [f.name for f in schema.fields]
-    return feed.select(*cols).groupBy("case_id").applyInPandasWithState(
-        _emit_first, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+BATCH_COL = "_batch"
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as partition ``_batch=batch_id`` of ``path``, replacing only that partition."""
+    (
+        df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COL)
+        .parquet(path)
     )
 
 
-class ChangelogSink:
-    """``foreachBatch`` target keeping every micro-batch's updated rows in its own partition."""
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The partitions written so far (only those before ``before`` if given); None if none."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df if before is None else df.where(F.col(BATCH_COL) < before)
+
 
-    def __init__(self, path: str):
+class FirstReportLog:
+    """Stores each case id's first report exactly once."""
+
+    def __init__(self, path: str, key: str = "case_id", columns: Sequence[str] | None = None):
         self.path = path
+        self.key = key
+        self.columns = list(columns or CASE_REPORTS.fieldNames())
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(self.path)
-        )
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's new first reports; return them (read back from storage)."""
+        spark = batch.sparkSession
+        fresh = first_per_key(batch.select(*self.columns), self.key)
+        stored = read_batches(spark, self.path, before=batch_id)
+        if stored is not None:
+            seen = stored.select(F.col(self.key).alias("_seen"))
+            fresh = fresh.join(seen, fresh[self.key].eqNullSafe(seen["_seen"]), "left_anti")
+        write_batch_partition(fresh, self.path, batch_id)
+        return spark.read.parquet(self.path).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).drop(BATCH_COL)
 
-def latest_versions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of a changelog: for each key, the row of the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+class DeltaLog:
+    """Per-batch additive aggregates; ``current`` sums them per key."""
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB unless the session chose a provider."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass"
-    ).endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    def __init__(self, path: str, keys: Sequence[str], measures: Sequence[str]):
+        self.path = path
+        self.keys = list(keys)
+        self.measures = list(measures)
+
+    def append(self, deltas: DataFrame, batch_id: int) -> None:
+        write_batch_partition(deltas.select(*self.keys, *self.measures), self.path, batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        log = read_batches(spark, self.path)
+        return log.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -95,7 +100,3 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
-
-
-# Python workers receive this module's code with the stateful function.
-register_pickle_by_value(sys.modules[__name__])

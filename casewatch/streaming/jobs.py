@@ -1,16 +1,15 @@
 """Streaming jobs over the case feed.
 
 Each job takes a streaming DataFrame of case reports (arriving in
-``received_at`` order), runs it to the end of what is available with a
-checkpoint under ``out_dir``, and returns the resulting table. Rerunning
-with the same ``out_dir`` resumes from the checkpoint: batches already
-committed are not processed again, and state (seen case ids, running
-counts) is restored, so nothing is counted twice.
+``received_at`` order), processes everything available with a checkpoint
+under ``out_dir``, and returns the resulting table. Rerunning with the same
+``out_dir`` resumes after the last committed micro-batch; a batch that was
+running at a stop is replayed and overwrites its own partitions, so nothing
+is lost or counted twice.
 
 No watermark is set: reports can arrive more than a year after their report
-date and none may be dropped. The aggregation state is bounded by diseases x
-weeks or jurisdictions; the first-report state grows with the number of case
-ids and belongs in the RocksDB state store.
+date and none may be dropped. Late reports add to the counts of the weeks
+they belong to.
 """
 
 from __future__ import annotations
@@ -20,26 +19,24 @@ from pyspark.sql import functions as F
 
 from casewatch.operators.cleaning import tidy_case_rows
 from casewatch.sources.workspace import join
-from casewatch.streaming.feed import ChangelogSink, first_reports, latest_versions, run_available, use_rocksdb_state
+from casewatch.streaming.feed import DeltaLog, FirstReportLog, run_available
 
 WEEK_KEYS = ("disease_name", "epi_year", "epi_week_num")
+WEEK_MEASURES = ("case_count", "hospitalized_count", "death_count")
+JURISDICTION_MEASURES = ("total_records", "_score_sum", "_score_n", "missing_report_date", "missing_onset_date")
 
 
 def stream_case_dedup(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
-    """Emit each case's first report once into a Parquet table (exactly-once file sink)."""
-    use_rocksdb_state(spark)
-    path = join(out_dir, "first_reports")
-    writer = first_reports(feed).writeStream.format("parquet").option("path", path).outputMode("append")
-    run_available(writer, join(out_dir, "_checkpoint"))
-    return spark.read.parquet(path)
+    """Store each case's first report once; return the stored first reports."""
+    first = FirstReportLog(join(out_dir, "first_reports"))
+    run_available(feed.writeStream.foreachBatch(first.append), join(out_dir, "_checkpoint"))
+    return first.current(spark)
 
 
-def stream_weekly_case_counts(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
-    """Weekly case, hospitalization and death counts per disease over first
-    reports, updated in place when late reports arrive."""
-    use_rocksdb_state(spark)
-    cases = tidy_case_rows(first_reports(feed))
-    counts = (
+def weekly_deltas(first_reports: DataFrame) -> DataFrame:
+    """Counts of new first reports per disease and ISO week (valid date, known disease)."""
+    cases = tidy_case_rows(first_reports)
+    return (
         cases.where(F.col("report_date").isNotNull() & F.col("disease_name").isNotNull())
         .groupBy(*WEEK_KEYS)
         .agg(
@@ -48,27 +45,42 @@ def stream_weekly_case_counts(spark: SparkSession, feed: DataFrame, out_dir: str
             F.count_if(F.col("died") == "Y").alias("death_count"),
         )
     )
-    path = join(out_dir, "weekly_changelog")
-    writer = counts.writeStream.outputMode("update").foreachBatch(ChangelogSink(path))
-    run_available(writer, join(out_dir, "_checkpoint"))
-    return latest_versions(spark, path, WEEK_KEYS).select(
-        "disease_name", "epi_year", "epi_week_num", "case_count", "hospitalized_count", "death_count"
-    )
 
 
-def stream_jurisdiction_completeness(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
-    """Per-jurisdiction completeness of first reports, kept current as the feed arrives."""
-    use_rocksdb_state(spark)
-    counts = first_reports(feed).groupBy("jurisdiction_id").agg(
+def stream_weekly_case_counts(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Weekly case, hospitalization and death counts per disease over first reports."""
+    first = FirstReportLog(join(out_dir, "first_reports"))
+    deltas = DeltaLog(join(out_dir, "weekly_deltas"), WEEK_KEYS, WEEK_MEASURES)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        deltas.append(weekly_deltas(first.append(batch, batch_id)), batch_id)
+
+    run_available(feed.writeStream.foreachBatch(process), join(out_dir, "_checkpoint"))
+    return deltas.current(spark).select(*WEEK_KEYS, *WEEK_MEASURES)
+
+
+def completeness_deltas(first_reports: DataFrame) -> DataFrame:
+    """Additive completeness measures of new first reports per jurisdiction."""
+    return first_reports.groupBy("jurisdiction_id").agg(
         F.count("case_id").alias("total_records"),
-        F.avg("completeness_score").alias("_mean"),
+        F.sum("completeness_score").alias("_score_sum"),
+        F.count("completeness_score").alias("_score_n"),
         F.count_if(F.col("report_date").isNull()).alias("missing_report_date"),
         F.count_if(F.col("onset_date").isNull()).alias("missing_onset_date"),
     )
-    path = join(out_dir, "completeness_changelog")
-    writer = counts.writeStream.outputMode("update").foreachBatch(ChangelogSink(path))
-    run_available(writer, join(out_dir, "_checkpoint"))
-    return latest_versions(spark, path, ["jurisdiction_id"]).select(
-        "jurisdiction_id", "total_records", F.round("_mean", 1).alias("avg_completeness_score"),
+
+
+def stream_jurisdiction_completeness(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Per-jurisdiction completeness of first reports, kept current as the feed arrives."""
+    first = FirstReportLog(join(out_dir, "first_reports"))
+    deltas = DeltaLog(join(out_dir, "completeness_deltas"), ["jurisdiction_id"], JURISDICTION_MEASURES)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        deltas.append(completeness_deltas(first.append(batch, batch_id)), batch_id)
+
+    run_available(feed.writeStream.foreachBatch(process), join(out_dir, "_checkpoint"))
+    return deltas.current(spark).select(
+        "jurisdiction_id", "total_records",
+        F.round(F.try_divide(F.col("_score_sum"), F.col("_score_n")), 1).alias("avg_completeness_score"),
         "missing_report_date", "missing_onset_date",
     )

@@ -12,13 +12,11 @@ replay gives the same rows. Progress is recorded by the stream checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casewatch.operators.cleaning import clean_cases
 from casewatch.sources.workspace import join
-from casewatch.streaming.feed import run_available
+from casewatch.streaming.feed import BATCH_COL, read_batches, run_available, write_batch_partition
 
 
 class CaseMerge:
@@ -27,30 +25,17 @@ class CaseMerge:
     def __init__(self, target: str):
         self.target = target
 
-    def _stored_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            stored = spark.read.parquet(self.target)
-        except AnalysisException:
-            return None
-        return stored.where(F.col("_batch") < batch_id).select(F.col("case_id").alias("_stored_id"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         fresh = clean_cases(batch)
-        stored = self._stored_keys(spark, batch_id)
+        stored = read_batches(batch.sparkSession, self.target, before=batch_id)
         if stored is not None:
-            fresh = fresh.join(stored, fresh["case_id"].eqNullSafe(stored["_stored_id"]), "left_anti")
-        (
-            fresh.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(self.target)
-        )
+            seen = stored.select(stored["case_id"].alias("_stored_id"))
+            fresh = fresh.join(seen, fresh["case_id"].eqNullSafe(seen["_stored_id"]), "left_anti")
+        write_batch_partition(fresh, self.target, batch_id)
 
 
 def merge_case_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     """Merge everything available in the feed into ``out_dir``/cases_clean; return the table."""
     target = join(out_dir, "cases_clean")
     run_available(feed.writeStream.foreachBatch(CaseMerge(target)), join(out_dir, "_checkpoint"))
-    return spark.read.parquet(target).drop("_batch")
+    return spark.read.parquet(target).drop(BATCH_COL)
