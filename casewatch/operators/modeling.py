@@ -5,10 +5,11 @@
   sex, jurisdiction attributes and season, fitted on cleaned cases whose
   outcome is known (Y or N) in a deterministic hash split, and used to
   score every cleaned case.
-* ``weekly_count_forecast``: per disease, a least-squares fit of
-  log(1 + weekly count) on a linear trend and two annual harmonics over the
-  zero-filled weekly series, projected ``horizon`` weeks ahead with a 95%
-  band from the residual spread. The weekly series is aggregated in Spark
+* ``weekly_count_forecast``: per disease, a weighted least-squares fit of
+  log(1 + weekly count) on a level and two annual harmonics over the
+  zero-filled weekly series, with weights halving every two years so the
+  level follows recent data, projected ``horizon`` weeks ahead (with the
+  log-normal mean correction) and a 95% band from the residual spread. The weekly series is aggregated in Spark
   first; each disease's series (one row per week) is then fitted by numpy
   inside ``applyInPandas``.
 """
@@ -97,10 +98,11 @@ FORECAST_SCHEMA = StructType(
 )
 HARMONICS = 2
 WEEKS_PER_YEAR = 52.1775
+HALF_LIFE_WEEKS = 104.0
 
 
 def _design(t: np.ndarray) -> np.ndarray:
-    cols = [np.ones_like(t), t / WEEKS_PER_YEAR]
+    cols = [np.ones_like(t)]
     for k in range(1, HARMONICS + 1):
         angle = 2 * np.pi * k * t / WEEKS_PER_YEAR
         cols += [np.sin(angle), np.cos(angle)]
@@ -115,14 +117,17 @@ def make_forecaster(horizon: int):
         y = np.log1p(pdf["case_count"].to_numpy(dtype="float64"))
         t = np.arange(len(y), dtype="float64")
         x = _design(t)
+        w = 0.5 ** ((len(y) - 1 - t) / HALF_LIFE_WEEKS)
         if len(y) >= x.shape[1] + 2:
-            beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+            sw = np.sqrt(w)
+            beta, *_ = np.linalg.lstsq(x * sw[:, None], y * sw, rcond=None)
             resid = y - x @ beta
-            sigma = float(np.sqrt(np.sum(resid**2) / max(len(y) - x.shape[1], 1)))
+            var = float(np.sum(w * resid**2) / np.sum(w))
         else:
             beta = np.zeros(x.shape[1])
             beta[0] = float(np.mean(y)) if len(y) else 0.0
-            sigma = float(np.std(y)) if len(y) else 0.0
+            var = float(np.var(y)) if len(y) else 0.0
+        sigma = var**0.5
         ahead = np.arange(len(y), len(y) + horizon, dtype="float64")
         mean = _design(ahead) @ beta
         last = pd.Timestamp(pdf["week_start"].iloc[-1])
@@ -131,7 +136,7 @@ def make_forecaster(horizon: int):
                 "disease_name": pdf["disease_name"].iloc[0],
                 "week_start": [(last + pd.Timedelta(weeks=h)).date() for h in range(1, horizon + 1)],
                 "horizon": np.arange(1, horizon + 1, dtype="int32"),
-                "forecast": np.expm1(mean).clip(min=0.0),
+                "forecast": np.expm1(mean + var / 2).clip(min=0.0),
                 "lower": np.expm1(mean - 1.96 * sigma).clip(min=0.0),
                 "upper": np.expm1(mean + 1.96 * sigma).clip(min=0.0),
             }
