@@ -34,7 +34,17 @@ EXTRACTS = {
     "contacts": ("contacts_raw.csv", "contacts"),
     "jurisdictions": ("jurisdictions.csv", "jurisdictions"),
 }
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": "", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Blanks around values are data (a code 'Y ' is invalid), so they are never trimmed.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "",
+    "emptyValue": "",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class EmptyExtractError(ValueError):
@@ -56,7 +66,8 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType, multi_lin
 def load_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Typed CSV with the two audit columns; raises if the file has no rows."""
     df = load_typed_csv(spark, path, schema, multi_line)
-    if df.isEmpty():
+    # one full-width row: also makes Spark check the header against the schema now
+    if not df.limit(1).collect():
         raise EmptyExtractError(f"{path} has no rows")
     return df.select(
         "*",
