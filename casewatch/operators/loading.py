@@ -10,8 +10,9 @@ other row of the key is rejected, as a duplicate when it comes after the
 loaded one and for its own broken rule otherwise.
 
 The per-key decision is an aggregate (the smallest passing ``record_seq``),
-joined back to the rows; identical copies of the loaded row are split off by
-counting them, so no window gathers a hot key's rows in one task.
+joined back to the rows; identical copies of the loaded row are collapsed and
+counted by a partial aggregate on (key, record_seq), so no window gathers a
+hot key's rows in one task.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ def first_broken_rule(df: DataFrame, table: str, extra: Sequence[tuple[str, Colu
         checks.append(("completeness_score", SCORE_RANGE))
     rules += [(f"check:{c}", check_failed(c, rule)) for c, rule in checks]
     rules += list(extra)
-    out = F.lit(None).cast("string")
-    for name, cond in reversed(rules):
-        out = F.when(cond, F.lit(name)).otherwise(out)
-    return out
+    out = None
+    for name, cond in rules:  # one flat CASE: the first matching branch wins
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return out if out is not None else F.lit(None).cast("string")
 
 
 def constrained_load(
@@ -46,7 +47,8 @@ def constrained_load(
     """Split ``df`` into (loaded rows, rejected rows with ``_rejected_rule``).
 
     ``loaded_parents``: loaded case ids (column ``case_id``) that a child's
-    ``case_id`` must match.
+    ``case_id`` must match. Both results derive from one classified frame,
+    which the caller may persist before writing them.
     """
     cols = df.columns
     rows = df
@@ -59,17 +61,38 @@ def constrained_load(
     passing = rows.where(F.col(key).isNotNull() & F.col("_rule").isNull())
     first_seq = passing.groupBy(key).agg(F.min(order).alias("_first_seq"))
     marked = rows.join(first_seq, on=key, how="left")
-    loaded_candidates = marked.where(F.col("_rule").isNull() & (F.col(order) == F.col("_first_seq")))
-    # identical copies of the loaded row: one loads, the rest are duplicates
-    copies = loaded_candidates.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    is_candidate = F.coalesce(F.col("_rule").isNull() & (F.col(order) == F.col("_first_seq")), F.lit(False))
+    duplicate = F.col(key).isNull() | (F.col("_first_seq").isNotNull() & (F.col(order) > F.col("_first_seq")))
+    classified = marked.select(
+        *cols,
+        F.when(is_candidate, F.lit(None).cast("string"))
+        .when(duplicate, F.lit("primary_key"))
+        .otherwise(F.col("_rule"))
+        .alias(RULE_COL),
+    )
+    return split_classified(classified, key, order)
+
+
+def split_classified(classified: DataFrame, key: str, order: str = "record_seq") -> tuple[DataFrame, DataFrame]:
+    """Loaded rows and quarantined rows from rows tagged with ``_rejected_rule``.
+
+    Untagged rows are the loaded row of their key and its identical copies
+    (same key and ``record_seq``): one copy loads, the others are duplicates.
+    Copies are counted by a partial aggregate on (key, record_seq).
+    """
+    cols = [c for c in classified.columns if c != RULE_COL]
+    others = [c for c in cols if c not in (key, order)]
+    copies = (
+        classified.where(F.col(RULE_COL).isNull())
+        .groupBy(key, order)
+        .agg(F.count("*").alias("_copies"), *[F.any_value(c).alias(c) for c in others])
+    )
     loaded = copies.select(*cols)
     extra_copies = copies.where(F.col("_copies") > 1).select(
         *cols, F.explode(F.array_repeat(F.lit("primary_key"), (F.col("_copies") - 1).cast("int"))).alias(RULE_COL)
     )
-    duplicate = F.col(key).isNull() | (F.col("_first_seq").isNotNull() & (F.col(order) > F.col("_first_seq")))
-    is_candidate = F.coalesce(F.col("_rule").isNull() & (F.col(order) == F.col("_first_seq")), F.lit(False))
-    others = marked.where(~is_candidate).select(*cols, F.when(duplicate, F.lit("primary_key")).otherwise(F.col("_rule")).alias(RULE_COL))
-    return loaded, others.unionByName(extra_copies)
+    rejected = classified.where(F.col(RULE_COL).isNotNull())
+    return loaded, rejected.unionByName(extra_copies)
 
 
 def load_counts(table: str, rows_in: DataFrame, loaded: DataFrame) -> DataFrame:

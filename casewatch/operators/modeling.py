@@ -53,7 +53,9 @@ def risk_features(cases: DataFrame, jurisdictions: DataFrame) -> DataFrame:
 
 
 def risk_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(  # all categorical columns indexed in one pass over the data
+        inputCols=[f"_{c}" for c in CATEGORICAL], outputCols=[f"_{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_ix" for c in CATEGORICAL], outputCols=[f"_{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -61,7 +63,7 @@ def risk_pipeline() -> Pipeline:
         inputCols=[f"_{c}_oh" for c in CATEGORICAL] + ["_age", "_age2", "_age_missing"], outputCol="features"
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_hospitalization_model(features: DataFrame) -> PipelineModel:

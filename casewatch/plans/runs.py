@@ -109,8 +109,14 @@ def constrained_load(spark: SparkSession, data_dir: str, out: str | None = None)
     for table, key in (("case_reports", "case_id"), ("lab_results", "lab_id"), ("contacts", "contact_id")):
         parents = loaded_cases.select("case_id") if table != "case_reports" else None
         loaded, rejected = loading.constrained_load(raw[table], table, key, parents)
-        loaded = write_and_read(spark, loaded, join(out, "loaded", table))
-        write_table(rejected, join(out, "quarantine", table))
+        classified = join(out, "classified", table)
+        # classify once, then split the written classification into its two outputs
+        write_table(loaded.withColumn(loading.RULE_COL, F.lit(None).cast("string")).unionByName(rejected), classified)
+        tagged = spark.read.parquet(classified)
+        loaded = write_and_read(
+            spark, tagged.where(F.col(loading.RULE_COL).isNull()).drop(loading.RULE_COL), join(out, "loaded", table)
+        )
+        write_table(tagged.where(F.col(loading.RULE_COL).isNotNull()), join(out, "quarantine", table))
         if table == "case_reports":
             loaded_cases = loaded
         summaries.append(loading.load_counts(table, raw[table], loaded))
