@@ -27,7 +27,7 @@ from casewatch.operators import (
     statistics,
     tracing,
 )
-from casewatch.sources.sinks import write_and_read
+from casewatch.sources.sinks import write_and_read, write_tables
 from casewatch.sources.tables import load_tables, read_table
 from casewatch.sources.workspace import join, shared_dir
 
@@ -397,9 +397,9 @@ def write_validation_details(spark: SparkSession, tables: dict, out: str) -> Non
     """Write missingness, duplicate and every check's detail rows under ``out``."""
     args = (tables["case_reports"], tables["lab_results"], tables["contacts"], tables["jurisdictions"])
     facts = {n: tables[n] for n in ("case_reports", "lab_results", "contacts")}
-    quality.missingness_report(facts).coalesce(1).write.mode("overwrite").parquet(join(out, "missingness_report"))
-    for name, df in quality.validation_details(*args).items():
-        df.write.mode("overwrite").parquet(join(out, "details", name))
+    outputs = {join(out, "missingness_report"): quality.missingness_report(facts).coalesce(1)}
+    outputs |= {join(out, "details", name): df for name, df in quality.validation_details(*args).items()}
+    write_tables(outputs)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from casewatch.operators import cleaning, enrich, loading, metrics, quality, reporting, tracing
 from casewatch.plans.jobs import output_dir, write_validation_details
 from casewatch.schema import CASE_REPORTS
-from casewatch.sources.sinks import export_summary, write_and_read, write_table
+from casewatch.sources.sinks import export_summary, write_and_read, write_table, write_tables
 from casewatch.sources.tables import load_tables, table_path
 from casewatch.sources.workspace import join
 
@@ -48,10 +48,6 @@ def surveillance_run(spark: SparkSession, data_dir: str, out: str | None = None)
         spark, cleaning.clean_lab_results(raw["lab_results"]), join(out, "processed", "lab_results_clean")
     )
     contacts = write_and_read(spark, cleaning.clean_contacts(raw["contacts"]), join(out, "processed", "contacts_clean"))
-    write_table(
-        quality.column_missingness(cases, "cases").coalesce(1), join(out, "validation", "missingness_cleaned_cases")
-    )
-
     analytical = write_and_read(
         spark,
         enrich.analytical_dataset(cases, labs, contacts, raw["jurisdictions"]),
@@ -59,11 +55,16 @@ def surveillance_run(spark: SparkSession, data_dir: str, out: str | None = None)
     )
 
     weekly = write_and_read(spark, metrics.weekly_case_counts(cases), join(out, "summaries", "weekly_case_counts"))
-    write_table(metrics.jurisdiction_summary(cases, raw["jurisdictions"]), join(out, "summaries", "jurisdiction_summary"))
-    write_table(tracing.contact_tracing_metrics(contacts, cases), join(out, "summaries", "contact_tracing_metrics"))
-    write_table(reporting.epidemic_curve(weekly), join(out, "reports", "epidemic_curve"))
-    write_table(reporting.top_missing_fields(cases), join(out, "reports", "top_missing_fields"))
-    write_table(reporting.disease_summary(weekly), join(out, "reports", "disease_summary"))
+    write_tables(
+        {
+            join(out, "summaries", "jurisdiction_summary"): metrics.jurisdiction_summary(cases, raw["jurisdictions"]),
+            join(out, "summaries", "contact_tracing_metrics"): tracing.contact_tracing_metrics(contacts, cases),
+            join(out, "reports", "epidemic_curve"): reporting.epidemic_curve(weekly),
+            join(out, "reports", "top_missing_fields"): reporting.top_missing_fields(cases),
+            join(out, "reports", "disease_summary"): reporting.disease_summary(weekly),
+            join(out, "validation", "missingness_cleaned_cases"): quality.column_missingness(cases, "cases").coalesce(1),
+        }
+    )
 
     cleaned = {"case_reports": cases, "lab_results": labs, "contacts": contacts}
     summary = reporting.run_summary(facts, cleaned, analytical)

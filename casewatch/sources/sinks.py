@@ -9,6 +9,7 @@ case-level tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,16 @@ def export_summary(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> No
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     one.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_tables(tables: dict[str, DataFrame], max_parallel: int = 4) -> None:
+    """Write independent tables (``{path: df}``) as concurrent Spark jobs.
+
+    Each output of a multi-output run is a small job that leaves most
+    executor cores idle; submitting a few at once from driver threads keeps
+    the cluster busy. The first failure is raised after all jobs finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = [pool.submit(write_table, df, path) for path, df in tables.items()]
+    for f in futures:
+        f.result()
