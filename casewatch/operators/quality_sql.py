@@ -106,7 +106,7 @@ SELECT case_id, hospitalized, icu_admission FROM case_reports
 WHERE icu_admission = 'Y' AND (hospitalized = 'N' OR hospitalized IS NULL)"""
 
 
-def _checks(table: str, rows: list[tuple[str, str, str]]) -> str:
+def _check_counts(table: str, rows: list[tuple[str, str, str]]) -> str:
     return "\nUNION ALL ".join(
         f"SELECT '{table}' AS table_name, '{check}' AS check_name, '{field}' AS field, "
         f"count(*) FILTER (WHERE {cond}) AS violations FROM {table}"
@@ -130,20 +130,20 @@ def _orphan(table: str, key: str, parent: str, parent_key: str) -> str:
 
 VALIDATION_SUITE_SQL = "\nUNION ALL ".join(
     [
-        _checks(
+        _check_counts(
             "case_reports",
             [("missing", f, f"{f} IS NULL") for f in _CASE_FIELDS]
             + [("invalid_code", c, _invalid(c, v)) for c, v in _CASE_CODES]
             + [("date_order", "onset_date", f"{sql_date('onset_date')} > {sql_date('report_date')}"),
                ("conditional", "icu_admission", "icu_admission = 'Y' AND hospitalized IS DISTINCT FROM 'Y'")],
         ),
-        _checks(
+        _check_counts(
             "lab_results",
             [("missing", f, f"{f} IS NULL") for f in _LAB_FIELDS]
             + [("invalid_code", c, _invalid(c, v)) for c, v in _LAB_CODES]
             + [("date_order", "collection_date", f"{sql_date('collection_date')} > {sql_date('result_date')}")],
         ),
-        _checks("contacts", [("missing", f, f"{f} IS NULL") for f in _CONTACT_FIELDS]),
+        _check_counts("contacts", [("missing", f, f"{f} IS NULL") for f in _CONTACT_FIELDS]),
         _dup("case_reports", "case_id"),
         _dup("lab_results", "lab_id"),
         _dup("contacts", "contact_id"),
