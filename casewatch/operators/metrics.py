@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.codes import FINISHED_INVESTIGATION
+from casewatch.functions.dates import parse_date
 from casewatch.functions.rates import pct
 from casewatch.operators.enrich import contact_rollup_per_case, small_side
 
@@ -332,3 +333,24 @@ def jurisdiction_scorecard(cases: DataFrame, contacts: DataFrame, jurisdictions:
         pct("_on_time", "_finished").alias("pct_meeting_target"),
         pct("_became", "_contacts").alias("secondary_attack_rate"),
     )
+
+
+def reporting_delay_profile(first_reports: DataFrame, late_days: int = 30) -> DataFrame:
+    """How late reports reach the program, per jurisdiction and disease.
+
+    Over first reports with a valid report date: delay = UTC receipt date
+    minus report date, in days. ``median_delay`` and ``p90_delay`` are delays
+    from the data (the first value whose cumulative share reaches 50% / 90%,
+    exact via ``percentile_disc``); ``pct_late`` is the share above
+    ``late_days``. The receipt date comes from epoch seconds, so it does not
+    depend on the session time zone.
+    """
+    received = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
+    delays = first_reports.withColumn("_report", parse_date("report_date")).where(F.col("_report").isNotNull())
+    delays = delays.withColumn("delay_days", F.date_diff(received, F.col("_report")))
+    return delays.groupBy("jurisdiction_id", "disease_name").agg(
+        F.count("*").alias("reports"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_days)").cast("int").alias("median_delay"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY delay_days)").cast("int").alias("p90_delay"),
+        pct(F.count_if(F.col("delay_days") > late_days), F.count("*")).alias("pct_late"),
+    )

@@ -457,3 +457,8 @@ def write_cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics report over cleaned cases written once and read back."""
     return statistics.descriptive_report(write_cleaned_cases(spark, data_dir))
+
+
+def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from report date to receipt per jurisdiction and disease, over first reports."""
+    return metrics.reporting_delay_profile(cleaning.remove_duplicates(_raw(spark, data_dir, "case_reports")))

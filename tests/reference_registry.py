@@ -79,6 +79,7 @@ REFERENCE_SQL = {
     "constraint_audit": quality_sql.CONSTRAINT_AUDIT_SQL,
     "table_row_counts": quality_sql.TABLE_ROW_COUNTS_SQL,
     "jurisdiction_scorecard": metrics_sql.JURISDICTION_SCORECARD_SQL,
+    "reporting_delay_profile": metrics_sql.REPORTING_DELAY_PROFILE_SQL,
 }
 
 from casewatch.operators import loading_sql  # noqa: E402
