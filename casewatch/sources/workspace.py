@@ -2,42 +2,56 @@
 
 Jobs that persist tables, checkpoint lineage or keep streaming state need a
 folder that every executor and the driver can reach. It comes from the
-session: the SparkContext checkpoint directory, or ``spark.checkpoint.dir``.
-A machine-local temporary folder would not survive executor loss on a cluster,
-so there is no fallback: an unset directory is an error.
+session's ``spark.checkpoint.dir``, or else from the SparkContext checkpoint
+directory. A machine-local temporary folder would not survive executor loss on
+a cluster, so there is no fallback: an unset directory is an error.
+
+Two kinds of folder live there. ``job_dir`` is new for every call, so a later
+call never replaces files that an earlier result still reads. ``output_dir``
+is stable for a job and an input folder, also across sessions, so a rerun
+overwrites what the last run published.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (URI or path)."""
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder (URI or path) that the session's configuration names."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
             "to a directory every executor can reach"
         )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
-def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    return join(shared_dir(spark), "casewatch", job, run_id)
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one call of a job, under the shared folder."""
+    return join(shared_dir(spark), "casewatch", "work", job, uuid.uuid4().hex[:12])
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where a job publishes its tables for one input folder; a rerun finds the same one."""
+    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    return join(shared_dir(spark), "casewatch", "published", job, tag)
+
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table once as Parquet and return it read back: later steps read
+    files instead of recomputing, and survive the loss of executors."""
+    path = join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join(base: str, *parts: str) -> str:
