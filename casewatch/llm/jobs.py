@@ -10,12 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import bpe, decontaminate, line_chunks, quality, simhash
+from casewatch.llm import bpe, decontaminate, language, line_chunks, main_text, quality, simhash, top_k, url_filter
 from casewatch.sources.tables import read_table
 from casewatch.sources.workspace import job_dir, stored
 
 #: Score from which a document counts as good.
 GOOD = 0.3
+#: Hosts and starts of paths that are allowed or blocked; the longest that fits a URL decides.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +71,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), quality.scores(F.col("x"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.main_texts(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.as_integers(F.col("embedding")).alias("x"))
+    return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, rules, job_dir(spark, "url-filter")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language, learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = quality.held_out(F.col("doc_id"))
+    model = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.languages(F.col("text"), model, spark).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"), F.col("l.spans").alias("spans"))
