@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import bpe, decontaminate, language, line_chunks, main_text, quality, simhash, top_k, url_filter
+from casewatch.llm import bpe, decontaminate, language, line_chunks, main_text, quality, repeated_text, simhash, top_k, url_filter
 from casewatch.sources.tables import read_table
 from casewatch.sources.workspace import job_dir, stored
 
@@ -100,3 +100,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.languages(F.col("text"), model, spark).alias("l"))
     return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"), F.col("l.spans").alias("spans"))
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands earlier in the corpus, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeated_text.remove_repeated_text(docs, job_dir(spark, "repeated-text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(symbols: np.ndarray, depth: int, known: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of (at least) their first ``depth`` symbols, and their ranks by position.
 
     Suffixes that are equal that far share a rank and stay in text order. The
-    end of the array sorts before any symbol; symbols are non-negative.
+    end of the array sorts before any symbol; symbols are non-negative. If each
+    number stands for several symbols from its place on, ``known`` says how many.
     """
     n = len(symbols)
     if not n:
@@ -26,7 +27,6 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
     rank[order] = np.maximum.accumulate(np.where(heads, np.arange(n), 0))
-    known = 1
     while known < depth:
         open_ = np.flatnonzero(~(heads & np.append(heads[1:], True)))  # places in groups of more than one
         if not len(open_):
