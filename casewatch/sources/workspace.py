@@ -4,7 +4,8 @@ Jobs that persist tables, checkpoint lineage or keep streaming state need a
 folder that every executor and the driver can reach. It comes from the
 session's ``spark.checkpoint.dir``, or else from the SparkContext checkpoint
 directory. A machine-local temporary folder would not survive executor loss on
-a cluster, so there is no fallback: an unset directory is an error.
+a cluster, so an unset directory is an error there; only a session that runs
+in one process (``local[*]``) gets a temporary folder of its own.
 
 Two kinds of folder live there. ``job_dir`` is new for every call, so a later
 call never replaces files that an earlier result still reads. ``output_dir``
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder (URI or path) that the session's configuration names."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and context.master.startswith("local") and "cluster" not in context.master:
+        path = tempfile.mkdtemp(prefix="casewatch-")
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
