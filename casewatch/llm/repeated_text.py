@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm.suffix_array import common_prefixes, suffix_array
@@ -32,6 +32,7 @@ LENGTH = 100
 GRAM = 32
 SLICE = 1 << 20  # bytes of a text looked at together
 SHARD_BYTES = 1 << 22
+FLUSH = 1 << 15  # stretches passed on at a time
 PACKED = 7  # symbols in the first sort key
 
 
@@ -66,31 +67,45 @@ def _stretches(text: bytes, offset: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, tag, text in zip(*(c for c in batch.columns)):
-            anchor, n = np.unique(stretches(text.as_py())[0], return_counts=True)
-            if len(anchor):
-                same = np.full(len(anchor), doc.as_py()), np.full(len(anchor), tag.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, n, *same)], ["anchor", "n", "doc_id", "tag"])
+        rows, found = [], []
+        for row, text in enumerate(batch.column(2)):
+            anchor = np.unique(stretches(text.as_py())[0], return_counts=True)
+            found.append(anchor)
+            rows.append(np.full(len(anchor[0]), row))
+        if rows:
+            anchor, n = (np.concatenate(c) for c in zip(*found))
+            of = batch.select([0, 1]).take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(n), *of.columns], ["anchor", "n", "doc_id", "tag"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["anchor", "name", "stretch", "doc_id", "tag", "start"]
     for batch in batches:
-        for doc, tag, text, repeated in zip(*(c for c in batch.columns)):
+        rows, anchors, starts, found = [], [], [], []
+
+        def flush() -> pa.RecordBatch:
+            of = batch.select([0, 1]).take(pa.array(np.concatenate(rows)))
+            digests = pa.array(list(map(xxhash.xxh3_128_digest, found)), pa.binary())
+            anchor, start = pa.array(np.concatenate(anchors)), pa.array(np.concatenate(starts))
+            out = pa.RecordBatch.from_arrays([anchor, digests, pa.array(found, pa.binary()), *of.columns, start], names)
+            for part in (rows, anchors, starts, found):
+                part.clear()
+            return out
+
+        for row, (text, repeated) in enumerate(zip(batch.column(2), batch.column(3))):
             text = text.as_py()
             anchor, start, end = stretches(text)
             at = np.flatnonzero(np.isin(anchor, repeated.values.to_numpy()))
-            for part in range(0, len(at), 1 << 16):
-                rows = at[part : part + (1 << 16)]
-                found = [text[a:b] for a, b in zip(start[rows].tolist(), end[rows].tolist())]
-                columns = [
-                    pa.array(anchor[rows]),
-                    pa.array([xxhash.xxh3_128_digest(s) for s in found], pa.binary()),
-                    pa.array(found, pa.binary()),
-                    pa.array(np.full(len(rows), doc.as_py())),
-                    pa.array(np.full(len(rows), tag.as_py())),
-                    pa.array(start[rows]),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "name", "stretch", "doc_id", "tag", "start"])
+            for part in range(0, len(at), FLUSH):
+                of = at[part : part + FLUSH]
+                rows.append(np.full(len(of), row))
+                anchors.append(anchor[of])
+                starts.append(start[of])
+                found += [text[a:b] for a, b in zip(start[of].tolist(), end[of].tolist())]
+                if len(found) >= FLUSH:
+                    yield flush()
+        if rows:
+            yield flush()
 
 
 class Shard:
@@ -218,9 +233,12 @@ def remove_repeated_text(docs: DataFrame, folder: str) -> DataFrame:
     place = F.struct("doc_id", "tag", "start")
     firsts = found.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.min("stretch").alias("stretch"), F.count("*").alias("n"))
     firsts = stored(firsts, folder, "firsts")
+    # Windows of one stretch all differ, since its anchor stands elsewhere in each: an anchor with one stretch needs no shard.
+    in_corpus = Window.partitionBy("anchor").orderBy("doc_id", "tag", "start")
     in_order = (
         firsts.select("anchor", "stretch", "first.*")
-        .repartition("anchor")
+        .withColumns({"before": F.lag("start").over(in_corpus), "behind": F.lead("start").over(in_corpus)})
+        .where("before is not null or behind is not null")
         .sortWithinPartitions("anchor", "doc_id", "tag", "start")
         .select("anchor", "stretch", "doc_id", "tag", "start")
     )
