@@ -46,13 +46,12 @@ def _stretches(text: bytes, offset: int) -> tuple[np.ndarray, np.ndarray, np.nda
     if len(text) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     value = np.frombuffer(text, np.uint8).astype(np.uint64)
-    width = 1
-    while width < GRAM:  # hashes of twice the width each time
+    for width in (1, 2, 4):
+        value = value[:-width] << np.uint64(8 * width) | value[width:]
+    for width in (8, 16):  # hashes of twice the width each time, up to GRAM
         value = value[:-width] * np.uint64(0x9E3779B97F4A7C15) + value[width:]
-        value ^= value >> np.uint64(29)
-        value *= np.uint64(0xBF58476D1CE4E5B9)
         value ^= value >> np.uint64(32)
-        width *= 2
+        value *= np.uint64(0xBF58476D1CE4E5B9)
     least, place = value, np.arange(len(value), dtype=np.int32)
     width, grams = 1, LENGTH - GRAM + 1
     while width < grams:  # smallest hash, leftmost if equal, over all places of a window
