@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.codes import FINISHED_INVESTIGATION
 from casewatch.functions.dates import parse_date
 from casewatch.functions.rates import pct
-from casewatch.operators.enrich import contact_rollup_per_case, small_side
+from casewatch.operators.enrich import contact_rollup_per_case
 
 GREEN, YELLOW = 95.0, 85.0
 
@@ -144,7 +144,7 @@ def jurisdiction_summary(cases: DataFrame, jurisdictions: DataFrame) -> DataFram
             F.round(F.avg("completeness_score"), 1).alias("completeness_mean"),
         )
     )
-    dim = small_side(jurisdictions.select("jurisdiction_id", "jurisdiction_name", "region", "population_2022"))
+    dim = jurisdictions.select("jurisdiction_id", "jurisdiction_name", "region", "population_2022")
     return agg.join(dim, "jurisdiction_id", "left").select(
         "jurisdiction_id", "report_year", "disease_name", "case_count", "hospitalized_count",
         "death_count", "confirmed_count", "completeness_mean", "jurisdiction_name", "region",
@@ -160,7 +160,7 @@ def incidence_ranking(cases: DataFrame, jurisdictions: DataFrame) -> DataFrame:
         .groupBy("jurisdiction_id", F.year("report_date").cast("int").alias("report_year"))
         .agg(F.count("*").alias("case_count"))
     )
-    dim = small_side(jurisdictions.select("jurisdiction_id", "jurisdiction_name", "region", "population_2022"))
+    dim = jurisdictions.select("jurisdiction_id", "jurisdiction_name", "region", "population_2022")
     joined = agg.join(dim, "jurisdiction_id", "inner")
     rate = F.try_divide(F.col("case_count") * F.lit(100_000), F.col("population_2022")).cast("double")
     w = Window.partitionBy("report_year").orderBy(F.desc_nulls_last("_rate"))
@@ -324,7 +324,7 @@ def jurisdiction_scorecard(cases: DataFrame, contacts: DataFrame, jurisdictions:
             F.sum("n_contacts_became_case").alias("_became"),
         )
     )
-    dim = small_side(jurisdictions.select("jurisdiction_id", "population_2022"))
+    dim = jurisdictions.select("jurisdiction_id", "population_2022")
     return agg.join(dim, "jurisdiction_id", "left").select(
         "jurisdiction_id", "report_year", "case_count",
         pct("case_count", "population_2022", digits=2, scale=100_000).alias("incidence_per_100k"),

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from casewatch.operators.enrich import small_side
 
 CATEGORICAL = ("disease_name", "sex", "age_group", "region", "urban_rural_class", "report_month")
 HOLDOUT_TENTHS = 2  # share of labelled cases held out, in tenths
@@ -37,7 +36,7 @@ HOLDOUT_TENTHS = 2  # share of labelled cases held out, in tenths
 
 def risk_features(cases: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """Model inputs per cleaned case; missing categories become their own level."""
-    dim = small_side(jurisdictions.select("jurisdiction_id", "region", "urban_rural_class"))
+    dim = jurisdictions.select("jurisdiction_id", "region", "urban_rural_class")
     age = F.col("age_years")
     return cases.join(dim, "jurisdiction_id", "left").select(
         "case_id", "disease_name", "jurisdiction_id", "age_years", "sex", "hospitalized",

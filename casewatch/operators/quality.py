@@ -26,7 +26,6 @@ from casewatch.functions.codes import (
 from casewatch.functions.dates import parse_date
 from casewatch.functions.rates import flag, pct
 from casewatch.operators.cleaning import first_per_key
-from casewatch.operators.enrich import small_side
 
 STATUS_ALERT = "ALERT — >20% missing"
 STATUS_WARNING = "WARNING — >10% missing"
@@ -116,15 +115,14 @@ def duplicate_rows(df: DataFrame, key: str = "case_id") -> DataFrame:
 
 
 def parent_keys(parent: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null parent key values."""
-    return parent.select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    """Non-null parent key values, repeats included: an aggregate right under a join would keep
+    adaptive execution from splitting a parent with very many children."""
+    return parent.select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull())
 
 
-def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, broadcast_parent: bool = False) -> DataFrame:
+def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose key matches no parent key exactly; null child keys included."""
     keys = parent_keys(parent, parent_key)
-    if broadcast_parent:
-        keys = small_side(keys)
     return child.join(keys, child[child_key] == keys["_pk"], "left_anti")
 
 
@@ -141,7 +139,7 @@ def orphan_rows(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdic
         .unionByName(shape(orphans(contacts, "case_id", cases, "case_id"), "contacts", "contact_id", "case_id"))
         .unionByName(
             shape(
-                orphans(cases, "jurisdiction_id", jurisdictions, "jurisdiction_id", broadcast_parent=True),
+                orphans(cases, "jurisdiction_id", jurisdictions, "jurisdiction_id"),
                 "case_reports", "case_id", "jurisdiction_id",
             )
         )
@@ -260,8 +258,8 @@ def duplicate_key_rows(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
-def _orphan_count(child, table, key, parent, parent_key, broadcast_parent=False) -> DataFrame:
-    return orphans(child, key, parent, parent_key, broadcast_parent).agg(F.count("*").alias("violations")).select(
+def _orphan_count(child, table, key, parent, parent_key) -> DataFrame:
+    return orphans(child, key, parent, parent_key).agg(F.count("*").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("orphan").alias("check_name"), F.lit(key).alias("field"), "violations"
     )
 
@@ -280,7 +278,7 @@ def validation_suite(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jur
         duplicate_key_rows(contacts, "contacts", "contact_id"),
         _orphan_count(labs, "lab_results", "case_id", cases, "case_id"),
         _orphan_count(contacts, "contacts", "case_id", cases, "case_id"),
-        _orphan_count(cases, "case_reports", "jurisdiction_id", jurisdictions, "jurisdiction_id", True),
+        _orphan_count(cases, "case_reports", "jurisdiction_id", jurisdictions, "jurisdiction_id"),
     ]
     out = parts[0]
     for p in parts[1:]:
