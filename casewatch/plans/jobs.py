@@ -9,8 +9,6 @@ read back, which also cuts the lineage.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.functions.dates import parse_date
@@ -29,13 +27,7 @@ from casewatch.operators import (
 )
 from casewatch.sources.sinks import write_and_read, write_tables
 from casewatch.sources.tables import load_tables, read_table
-from casewatch.sources.workspace import join, shared_dir
-
-
-def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable output folder of a job for one input folder, so a rerun overwrites it."""
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return join(shared_dir(spark), "casewatch", job, tag)
+from casewatch.sources.workspace import job_dir, join, output_dir, shared_dir
 
 
 def _raw(spark, data_dir, name):
@@ -161,7 +153,7 @@ def build_analytical_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytical_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analytical dataset, write it as a Parquet table, return the table."""
-    path = join(output_dir(spark, "analytical_dataset", data_dir), "surveillance_analytical")
+    path = join(job_dir(spark, "analytical-dataset"), "surveillance_analytical")
     build_analytical_dataset(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -430,6 +422,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_report_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
+    shared_dir(spark)  # the rounds are checkpointed there
     return linkage.linked_report_clusters(_raw(spark, data_dir, "case_reports"))
 
 
@@ -450,7 +443,7 @@ def weekly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned cases written once under the shared folder and read back, for
     jobs that read them many times (model fitting iterates over them)."""
-    path = join(output_dir(spark, "cleaned_cases", data_dir), "cases_clean")
+    path = join(job_dir(spark, "cleaned-cases"), "cases_clean")
     return write_and_read(spark, _cases(spark, data_dir), path)
 
 

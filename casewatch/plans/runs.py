@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators import cleaning, enrich, loading, metrics, quality, reporting, tracing
-from casewatch.plans.jobs import output_dir, write_validation_details
+from casewatch.plans.jobs import write_validation_details
 from casewatch.schema import CASE_REPORTS
 from casewatch.sources.sinks import export_summary, write_and_read, write_table, write_tables
 from casewatch.sources.tables import load_tables, table_path
-from casewatch.sources.workspace import join
+from casewatch.sources.workspace import output_dir, join
 
 log = logging.getLogger(__name__)
 
