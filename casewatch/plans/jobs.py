@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from casewatch.functions.dates import parse_date
 from casewatch.operators import (
     approximate,
+    chains,
     cleaning,
+    dashboards,
     enrich,
+    history,
+    laboratory,
     linkage,
     modeling,
     metrics,
@@ -421,7 +425,6 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_report_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
     shared_dir(spark)  # the rounds are checkpointed there
     return linkage.linked_report_clusters(_raw(spark, data_dir, "case_reports"))
 
@@ -455,3 +458,43 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from report date to receipt per jurisdiction and disease, over first reports."""
     return metrics.reporting_delay_profile(cleaning.remove_duplicates(_raw(spark, data_dir, "case_reports")))
+
+
+# laboratory, history, dashboards and chains ------------------------------------------
+
+
+def lab_turnaround_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from collection to result per laboratory and test type."""
+    return laboratory.lab_turnaround_by_lab(_labs(spark, data_dir))
+
+
+def weekly_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of positive tests per disease and ISO week of collection."""
+    return laboratory.weekly_positivity(_labs(spark, data_dir), _cases(spark, data_dir))
+
+
+def lab_case_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases on which the laboratory and case feeds disagree."""
+    return laboratory.lab_case_reconciliation(_cases(spark, data_dir), _labs(spark, data_dir))
+
+
+def case_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each case report, with its period of validity."""
+    return history.case_version_history(_raw(spark, data_dir, "case_reports"))
+
+
+def daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open investigations and monitored contacts per jurisdiction and day."""
+    return dashboards.daily_workload(_cases(spark, data_dir), _contacts(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case totals by year, disease, region and age group with all subtotals."""
+    return dashboards.dashboard_cube(_cases(spark, data_dir), _jurisdictions(spark, data_dir))
+
+
+def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of infection between cases, followed through traced contacts."""
+    links = _raw(spark, data_dir, "contact_case_links")
+    folder = job_dir(spark, "transmission-chains")
+    return chains.transmission_chains(_cases(spark, data_dir), _contacts(spark, data_dir), links, folder)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-FEEDS = ("case_reports", "lab_results", "contacts", "jurisdictions")
+FEEDS = ("case_reports", "lab_results", "contacts", "contact_case_links", "jurisdictions")
 
 
 def duckdb_rows(data_dir: str, sql: str):

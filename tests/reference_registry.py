@@ -1,8 +1,13 @@
 """Reference SQL of each job, keyed by job name."""
 
 from casewatch.operators import (
+    chains_sql,
     cleaning_sql,
+    dashboards_sql,
     enrich_sql,
+    history_sql,
+    laboratory_sql,
+    loading_sql,
     metrics_sql,
     outbreak_sql,
     quality_sql,
@@ -80,10 +85,15 @@ REFERENCE_SQL = {
     "table_row_counts": quality_sql.TABLE_ROW_COUNTS_SQL,
     "jurisdiction_scorecard": metrics_sql.JURISDICTION_SCORECARD_SQL,
     "reporting_delay_profile": metrics_sql.REPORTING_DELAY_PROFILE_SQL,
+    "lab_turnaround_by_lab": laboratory_sql.LAB_TURNAROUND_BY_LAB_SQL,
+    "weekly_positivity": laboratory_sql.WEEKLY_POSITIVITY_SQL,
+    "lab_case_reconciliation": laboratory_sql.LAB_CASE_RECONCILIATION_SQL,
+    "case_version_history": history_sql.CASE_VERSION_HISTORY_SQL,
+    "daily_workload": dashboards_sql.DAILY_WORKLOAD_SQL,
+    "dashboard_cube": dashboards_sql.DASHBOARD_CUBE_SQL,
+    "transmission_chains": chains_sql.TRANSMISSION_CHAINS_SQL,
 }
 
-from casewatch.operators import loading_sql  # noqa: E402
-
 RUN_REFERENCE_SQL = {
     "constrained_load": loading_sql.CONSTRAINED_LOAD_SQL,
 }
