@@ -15,23 +15,20 @@ Plan:
    smallest ``record_seq`` - a partial aggregate, so repeated deliveries and
    a hot case id shrink on the map side. Each pair is an edge between a
    case-id node and a content node of a bipartite graph.
-3. Min-label propagation: every pair takes the smallest label among pairs
-   sharing its case id or its fingerprint, until no label changes. Each
-   round is two aggregates and two joins on the pair table, which is
-   checkpointed to the session's checkpoint folder to cut the lineage. The
-   number of rounds grows with the longest chain of links, not with the data.
+3. A pair is known by its smallest ``record_seq`` and linked to the smallest
+   one of its case id and of its fingerprint. The clusters are the connected
+   components of these links; see :mod:`casewatch.functions.graph`.
 4. Rows get the label of their pair.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-log = logging.getLogger(__name__)
+from casewatch.functions.graph import connected_components
+from casewatch.sources.workspace import stored
 
 IDENTITY_COLS = ("case_id", "received_at", "record_seq")
 
@@ -48,37 +45,20 @@ def content_fingerprint(df: DataFrame, compare: list[str]) -> Column:
     return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("casewatch-content"), *parts).alias("h2"))
 
 
-def _relabel(pairs: DataFrame) -> DataFrame:
-    """One propagation round: each pair takes the smallest label of its case id and fingerprint."""
-    by_id = pairs.where(F.col("case_id").isNotNull()).groupBy("case_id").agg(F.min("label").alias("_l_id"))
-    by_fp = pairs.groupBy("fp").agg(F.min("label").alias("_l_fp"))
-    out = pairs.join(by_id, "case_id", "left").join(by_fp, "fp", "left")
-    return out.select(
-        "case_id", "fp",
-        F.col("label").alias("_old"),
-        F.least(F.col("label"), F.coalesce("_l_id", "label"), F.col("_l_fp")).alias("label"),
-    )
-
+def linked_report_clusters(reports: DataFrame, folder: str, identity_cols=IDENTITY_COLS) -> DataFrame:
+    """One row per distinct record_seq: its case_id and cluster_id (smallest record_seq of its cluster).
 
-def linked_report_clusters(reports: DataFrame, identity_cols=IDENTITY_COLS) -> DataFrame:
-    """One row per distinct record_seq: its case_id and cluster_id (smallest record_seq of its cluster)."""
+    ``folder`` takes the intermediate tables.
+    """
     compare = [c for c in reports.columns if c not in identity_cols]
     rows = reports.select("record_seq", "case_id", content_fingerprint(reports, compare).alias("fp"))
-    pairs = rows.groupBy("case_id", "fp").agg(F.min("record_seq").alias("label")).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        step = _relabel(pairs).checkpoint()
-        changed = step.where(F.col("label") < F.col("_old")).limit(1).count()
-        pairs = step.drop("_old")
-        if changed == 0:
-            break
-    log.info("linked_report_clusters converged after %d rounds", rounds)
-    labelled = rows.join(
-        pairs.select(F.col("case_id").alias("_cid"), F.col("fp").alias("_fp"), F.col("label").alias("cluster_id")),
-        rows["case_id"].eqNullSafe(F.col("_cid")) & (rows["fp"] == F.col("_fp")),
-        "inner",
-    )
-    return labelled.groupBy("record_seq").agg(
-        F.min("case_id").alias("case_id"), F.min("cluster_id").alias("cluster_id")
-    )
+    pairs = stored(rows.groupBy("case_id", "fp").agg(F.min("record_seq").alias("label")), folder, "pairs")
+
+    def to_first(key: str) -> DataFrame:
+        first = stored(pairs.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("label").alias("b")), folder, f"first-{key}")
+        return pairs.join(first, key).select(F.col("label").alias("a"), "b")
+
+    clusters = connected_components(to_first("case_id").unionByName(to_first("fp")), folder).toDF("label", "cluster_id")
+    named = stored(pairs.join(clusters, "label").select(F.col("case_id").alias("_cid"), F.col("fp").alias("_fp"), "cluster_id"), folder, "named")
+    labelled = rows.join(named, rows["case_id"].eqNullSafe(F.col("_cid")) & (rows["fp"] == F.col("_fp")))
+    return labelled.groupBy("record_seq").agg(F.min("case_id").alias("case_id"), F.min("cluster_id").alias("cluster_id"))

@@ -2,9 +2,10 @@
 
 * ``hospitalization_risk``: a logistic regression (Spark ML, trained with
   distributed gradient aggregation) of hospitalization on disease, age,
-  sex, jurisdiction attributes and season, fitted on cleaned cases whose
-  outcome is known (Y or N) in a deterministic hash split, and used to
-  score every cleaned case.
+  sex, jurisdiction and its attributes, report year and season, fitted on
+  cleaned cases whose outcome is known (Y or N) and used to score every
+  cleaned case. The held-out cases are chosen by a hash of the report's
+  content, so that a copy under another case id is on the same side.
 * ``weekly_count_forecast``: per disease, a weighted least-squares fit of
   log(1 + weekly count) on a level and two annual harmonics over the
   zero-filled weekly series, with weights halving every two years so the
@@ -25,12 +26,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from casewatch.operators.cleaning import CASE_IDENTITY_COLS
 
-CATEGORICAL = ("disease_name", "sex", "age_group", "region", "urban_rural_class", "report_month")
+CATEGORICAL = (
+    "disease_name", "sex", "age_group", "jurisdiction_id", "region", "urban_rural_class", "report_year", "report_month",
+)
 HOLDOUT_TENTHS = 2  # share of labelled cases held out, in tenths
 
 
@@ -38,16 +42,18 @@ def risk_features(cases: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """Model inputs per cleaned case; missing categories become their own level."""
     dim = jurisdictions.select("jurisdiction_id", "region", "urban_rural_class")
     age = F.col("age_years")
+    content = [c for c in cases.columns if c not in CASE_IDENTITY_COLS]
     return cases.join(dim, "jurisdiction_id", "left").select(
         "case_id", "disease_name", "jurisdiction_id", "age_years", "sex", "hospitalized",
         F.year("report_date").cast("int").alias("report_year"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("missing")).alias(f"_{c}")
-          for c in ("disease_name", "sex", "age_group", "region", "urban_rural_class")],
+          for c in ("disease_name", "sex", "age_group", "jurisdiction_id", "region", "urban_rural_class")],
+        F.coalesce(F.year("report_date").cast("string"), F.lit("missing")).alias("_report_year"),
         F.coalesce(F.month("report_date").cast("string"), F.lit("missing")).alias("_report_month"),
         (F.least(F.greatest(F.coalesce(age, F.lit(-1.0)), F.lit(0.0)), F.lit(110.0)) / F.lit(100.0)).alias("_age"),
         age.isNull().cast("double").alias("_age_missing"),
         F.when(F.col("hospitalized") == "Y", 1.0).when(F.col("hospitalized") == "N", 0.0).alias("label"),
-        F.when(F.pmod(F.xxhash64("case_id"), F.lit(10)) < HOLDOUT_TENTHS, "holdout").otherwise("train").alias("_split"),
+        F.when(F.pmod(F.xxhash64(*content), F.lit(10)) < HOLDOUT_TENTHS, "holdout").otherwise("train").alias("_split"),
     ).withColumn("_age2", F.col("_age") * F.col("_age"))
 
 
@@ -146,6 +152,12 @@ def make_forecaster(horizon: int):
     return forecast
 
 
+def complete_weeks(filled_weekly: DataFrame) -> DataFrame:
+    """The weekly series without its latest week, for which reports are still arriving."""
+    latest = F.max("week_start").over(Window.partitionBy())  # one row per disease and week
+    return filled_weekly.withColumn("_latest", latest).where("week_start < _latest").drop("_latest")
+
+
 def weekly_count_forecast(filled_weekly: DataFrame, horizon: int = 8) -> DataFrame:
     """Forecast ``horizon`` weeks per disease from a zero-filled weekly series
     (``disease_name``, ``week_start``, ``case_count``)."""

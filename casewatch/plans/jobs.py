@@ -31,7 +31,7 @@ from casewatch.operators import (
 )
 from casewatch.sources.sinks import write_and_read, write_tables
 from casewatch.sources.tables import load_tables, read_table
-from casewatch.sources.workspace import job_dir, join, output_dir, shared_dir
+from casewatch.sources.workspace import job_dir, join, output_dir
 
 
 def _raw(spark, data_dir, name):
@@ -425,8 +425,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_report_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)  # the rounds are checkpointed there
-    return linkage.linked_report_clusters(_raw(spark, data_dir, "case_reports"))
+    return linkage.linked_report_clusters(_raw(spark, data_dir, "case_reports"), job_dir(spark, "linked-reports"))
 
 
 # models ----------------------------------------------------------------------------
@@ -439,8 +438,9 @@ def hospitalization_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight-week forecast per disease from the zero-filled weekly series."""
-    return modeling.weekly_count_forecast(outbreak.filled_weekly_series(_weekly(spark, data_dir)))
+    """Eight-week forecast per disease from the zero-filled weekly series, the running week included."""
+    series = outbreak.filled_weekly_series(_weekly(spark, data_dir))
+    return modeling.weekly_count_forecast(modeling.complete_weeks(series))
 
 
 def write_cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _union_find_clusters(rows, cols):
     return {r[si]: (r[ci], find(r[si])) for r in rows}
 
 
-def test_clusters_follow_links_transitively(spark):
+def test_clusters_follow_links_transitively(spark, tmp_path):
     a = {"disease_name": "Measles", "report_date": "2024-01-02", "sex": "F"}
     b = {"disease_name": "Measles", "report_date": "2024-01-02", "sex": "M"}
     df = R.cases(spark, [
@@ -53,13 +53,13 @@ def test_clusters_follow_links_transitively(spark):
         {"case_id": None, "disease_name": "Mpox"},  # 6: null id, alone (null ids do not link)
         {"case_id": "C2", **b},            # 7: repeat of 3's content and id
     ])
-    got = {r.record_seq: r.cluster_id for r in linkage.linked_report_clusters(df).collect()}
+    got = {r.record_seq: r.cluster_id for r in linkage.linked_report_clusters(df, str(tmp_path)).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 1}
 
 
-def test_clusters_match_brute_force_on_odd_tables(spark, odd_dir):
+def test_clusters_match_brute_force_on_odd_tables(spark, odd_dir, tmp_path):
     got = {r.record_seq: (r.case_id, r.cluster_id)
-           for r in linkage.linked_report_clusters(read_table(spark, odd_dir, "case_reports")).collect()}
+           for r in linkage.linked_report_clusters(read_table(spark, odd_dir, "case_reports"), str(tmp_path)).collect()}
     rel = duckdb.sql(f"SELECT * FROM read_parquet('{os.path.join(odd_dir, 'case_reports.parquet')}')")
     assert got == _union_find_clusters(rel.fetchall(), rel.columns)
 
@@ -122,6 +122,20 @@ def test_hospitalization_model_ranks_held_out_cases(spark, root):
     assert _auc(y, held["hospitalization_probability"].to_numpy()) > 0.6
 
 
+def test_copies_under_another_id_are_on_the_same_side_of_the_split(spark):
+    case = {"disease_name": "Measles", "report_date": "2024-01-02", "hospitalized": "Y"}
+    rows = [{"case_id": f"C{i}{end}", "age_years": float(i), **case} for i in range(40) for end in ("", "-DUP")]
+    places = R.jurisdictions(spark, [])
+    found = modeling.risk_features(cleaning.clean_cases(R.cases(spark, rows)), places).select("age_years", "_split").distinct()
+    assert found.count() == 40
+    assert found.select("_split").distinct().count() == 2
+
+
+def test_the_latest_week_is_left_out_of_the_series(spark):
+    series = spark.sql("SELECT 'Measles' AS disease_name, date_add(date'2024-01-01', int(7 * id)) AS week_start, id AS case_count FROM range(3)")
+    assert [r.case_count for r in modeling.complete_weeks(series).orderBy("week_start").collect()] == [0, 1]
+
+
 def test_forecast_beats_series_mean_on_held_out_weeks(spark, root):
     sf = os.path.join(root, "sf0.01")
     weekly = metrics.weekly_case_counts(cleaning.clean_cases(read_table(spark, sf, "case_reports")))
