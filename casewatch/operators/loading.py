@@ -41,20 +41,18 @@ def first_broken_rule(df: DataFrame, table: str, extra: Sequence[tuple[str, Colu
     return out if out is not None else F.lit(None).cast("string")
 
 
-def constrained_load(
-    df: DataFrame, table: str, key: str, loaded_parents: DataFrame | None = None, order: str = "record_seq"
-) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into (loaded rows, rejected rows with ``_rejected_rule``).
-
-    ``loaded_parents``: loaded case ids (column ``case_id``) that a child's
-    ``case_id`` must match. Both results derive from one classified frame,
-    which the caller may persist before writing them.
+def classify(df: DataFrame, table: str, key: str, loaded_parents: DataFrame | None = None, order: str = "record_seq") -> DataFrame:
+    """``df`` with ``_rejected_rule``: the first rule that a row breaks, null for the row that loads and its copies.
+
+    ``loaded_parents``: loaded case ids (column ``case_id``, no repeats) that a
+    child's ``case_id`` must match. Write the result before
+    :func:`split_classified` reads it three times.
     """
     cols = df.columns
     rows = df
     extra: list[tuple[str, Column]] = []
     if loaded_parents is not None:
-        parents = loaded_parents.select(F.col("case_id").alias("_parent")).distinct()
+        parents = loaded_parents.select(F.col("case_id").alias("_parent"))
         rows = rows.join(parents, rows["case_id"] == parents["_parent"], "left")
         extra.append(("foreign_key:case_id", F.col("_parent").isNull()))
     rows = rows.withColumn("_rule", first_broken_rule(df, table, extra))
@@ -63,14 +61,13 @@ def constrained_load(
     marked = rows.join(first_seq, on=key, how="left")
     is_candidate = F.coalesce(F.col("_rule").isNull() & (F.col(order) == F.col("_first_seq")), F.lit(False))
     duplicate = F.col(key).isNull() | (F.col("_first_seq").isNotNull() & (F.col(order) > F.col("_first_seq")))
-    classified = marked.select(
+    return marked.select(
         *cols,
         F.when(is_candidate, F.lit(None).cast("string"))
         .when(duplicate, F.lit("primary_key"))
         .otherwise(F.col("_rule"))
         .alias(RULE_COL),
     )
-    return split_classified(classified, key, order)
 
 
 def split_classified(classified: DataFrame, key: str, order: str = "record_seq") -> tuple[DataFrame, DataFrame]:

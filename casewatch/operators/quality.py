@@ -165,12 +165,12 @@ def invalid_code_counts(cases: DataFrame, labs: DataFrame) -> DataFrame:
     return counts(cases, "case_reports", CASE_CODE_RULES).unionByName(counts(labs, "lab_results", LAB_CODE_RULES))
 
 
-def invalid_code_rows(cases: DataFrame, rules=ROW_CODE_RULES) -> DataFrame:
-    """Reports with an invalid sex, clinical flag or case status."""
+def invalid_code_rows(cases: DataFrame, rules=ROW_CODE_RULES, ids: Sequence[str] = ("case_id",)) -> DataFrame:
+    """Reports with an invalid value in a field of ``rules``; by default sex, clinical flags and case status."""
     bad = F.lit(False)
     for f, v in rules:
         bad = bad | invalid(f, v)
-    return cases.where(bad).select("case_id", *[f for f, _ in rules])
+    return cases.where(bad).select(*ids, *[f for f, _ in rules])
 
 
 def date_order_violations(cases: DataFrame, labs: DataFrame) -> DataFrame:
@@ -193,9 +193,12 @@ def onset_after_report() -> Column:
 
 def date_order_flag(cases: DataFrame) -> DataFrame:
     """0/1 ``_date_logic_error`` per deduplicated case: onset strictly after report."""
-    return first_per_key(cases, "case_id").select(
-        "case_id", "record_seq", flag(onset_after_report()).alias("_date_logic_error")
-    )
+    return flag_date_order(first_per_key(cases, "case_id"))
+
+
+def flag_date_order(first_reports: DataFrame) -> DataFrame:
+    """:func:`date_order_flag` of reports that are already deduplicated."""
+    return first_reports.select("case_id", "record_seq", flag(onset_after_report()).alias("_date_logic_error"))
 
 
 def icu_not_hospitalized() -> Column:
@@ -293,7 +296,7 @@ def validation_details(cases: DataFrame, labs: DataFrame, contacts: DataFrame, j
         "duplicate_lab_rows": duplicate_rows(labs, "lab_id"),
         "duplicate_contact_rows": duplicate_rows(contacts, "contact_id"),
         "orphan_rows": orphan_rows(cases, labs, contacts, jurisdictions),
-        "invalid_code_rows": invalid_code_rows(cases),
+        "invalid_code_rows": invalid_code_rows(cases, CASE_CODE_RULES, ("case_id", "record_seq")),
         "invalid_lab_results": labs.where(invalid("result", LAB_RESULT_CODES)),
         "date_order_violations": date_order_violations(cases, labs),
         "conditional_violations": conditional_violations(cases),

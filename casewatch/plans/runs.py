@@ -85,10 +85,10 @@ def case_summary_job(spark: SparkSession, data_dir: str, out: str | None = None)
         log.warning("key field %s is %.1f%% missing", row["field"], row["pct_missing"])
 
     first = write_and_read(spark, cleaning.remove_duplicates(raw), join(out, "first_reports"))
-    flags = quality.date_order_flag(first).agg(F.sum("_date_logic_error").alias("date_logic_errors"))
+    flags = quality.flag_date_order(first).agg(F.sum("_date_logic_error").alias("date_logic_errors"))
     write_table(flags, join(out, "date_logic_errors"))
 
-    cases = cleaning.clean_cases(first)
+    cases = cleaning.tidy_case_rows(first)
     export_summary(metrics.weekly_summary(cases), join(out, "weekly_summary_csv"), ["epi_year", "epi_week", "disease_name"])
     result = metrics.jurisdiction_completeness(first).orderBy(
         F.asc_nulls_first("avg_completeness_score"), F.asc_nulls_first("jurisdiction_id")
@@ -109,15 +109,11 @@ def constrained_load(spark: SparkSession, data_dir: str, out: str | None = None)
     loaded_cases = None
     for table, key in (("case_reports", "case_id"), ("lab_results", "lab_id"), ("contacts", "contact_id")):
         parents = loaded_cases.select("case_id") if table != "case_reports" else None
-        loaded, rejected = loading.constrained_load(raw[table], table, key, parents)
-        classified = join(out, "classified", table)
-        # classify once, then split the written classification into its two outputs
-        write_table(loaded.withColumn(loading.RULE_COL, F.lit(None).cast("string")).unionByName(rejected), classified)
-        tagged = spark.read.parquet(classified)
-        loaded = write_and_read(
-            spark, tagged.where(F.col(loading.RULE_COL).isNull()).drop(loading.RULE_COL), join(out, "loaded", table)
-        )
-        write_table(tagged.where(F.col(loading.RULE_COL).isNotNull()), join(out, "quarantine", table))
+        # the rules are applied once; both outputs read the written result
+        classified = write_and_read(spark, loading.classify(raw[table], table, key, parents), join(out, "classified", table))
+        loaded, rejected = loading.split_classified(classified, key)
+        write_tables({join(out, "loaded", table): loaded, join(out, "quarantine", table): rejected})
+        loaded = spark.read.parquet(join(out, "loaded", table))
         if table == "case_reports":
             loaded_cases = loaded
         summaries.append(loading.load_counts(table, raw[table], loaded))

@@ -33,6 +33,8 @@ from casewatch.operators.cleaning import first_per_key
 from casewatch.schema import CASE_REPORTS
 
 BATCH_COL = "_batch"
+#: Errors of reading a table that has no folder, or no file because all batches were empty.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -50,8 +52,10 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     """The partitions written so far (only those before ``before`` if given); None if none."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_STORED:
+            return None
+        raise
     return df if before is None else df.where(F.col(BATCH_COL) < before)
 
 
@@ -72,10 +76,14 @@ class FirstReportLog:
             seen = stored.select(F.col(self.key).alias("_seen"))
             fresh = fresh.join(seen, fresh[self.key].eqNullSafe(seen["_seen"]), "left_anti")
         write_batch_partition(fresh, self.path, batch_id)
-        return spark.read.parquet(self.path).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BATCH_COL)
+        return self.current(spark, batch_id)
+
+    def current(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """All stored first reports, or those of one batch; no rows if nothing is stored yet."""
+        stored = read_batches(spark, self.path)
+        if stored is None:
+            return spark.createDataFrame([], CASE_REPORTS).select(*self.columns)
+        return (stored if batch_id is None else stored.where(F.col(BATCH_COL) == batch_id)).drop(BATCH_COL)
 
 
 class DeltaLog:
