@@ -1,90 +1,79 @@
 """Removal of multi-line passages that repeat across a corpus.
 
-A document is cut into chunks of lines where a rolling hash over its last two
-line hashes hits a fixed residue. The cuts depend only on the lines around
-them, so a passage is cut alike wherever it stands and whatever precedes it.
-Chunks of two or more lines that occur more than once in the corpus are
-removed, except for their first occurrence.
-
-Occurrences are counted by the chunk's bytes: grouping compares them, and its
-map-side part reduces a very common chunk to one row per task. From then on a
-chunk goes by its 128-bit hash. Should two different chunks share a hash, both
-are left in place.
+A document is cut into overlapping chunks: every two lines with text that
+follow one another, with the blank lines between them. A passage of two or more
+lines is repeated exactly if all its chunks are, so removing both lines of each
+chunk that stands earlier in the corpus removes every repeated passage from its
+first line to its last, whatever surrounds it. A line that repeats without a
+neighbour stays.
+
+Chunks are compared by the SHA-256 of their bytes, for which no two different
+inputs with one digest are known. Counting them has a map-side part that
+reduces a very common chunk to one row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.sources.workspace import stored
 
-MEAN_LINES = 4
-MASK = (1 << 64) - 1
-
-
-def cut(text: bytes | None) -> list[tuple[int, bytes]]:
-    """The chunks of a text as (number of lines, bytes); joined by line breaks they give the text again."""
-    lines = (text or b"").split(b"\n")
-    chunks, start, before = [], 0, 0
-    for i, line in enumerate(lines):
-        now = xxhash.xxh3_64_intdigest(line)
-        rolled = (before * 0x9E3779B97F4A7C15 + now) & MASK
-        before = now
-        if (rolled >> 32) % MEAN_LINES == 0 or i == len(lines) - 1:
-            chunks.append((i + 1 - start, b"\n".join(lines[start : i + 1])))
-            start = i + 1
-    return chunks
-
-
-def _multi_line_chunks(with_bytes: bool):
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
-            for at in range(0, len(ids), 500):
-                found = [(i, c) for i in range(at, min(at + 500, len(ids))) for n, c in cut(texts[i].as_py()) if n > 1]
-                columns = [ids.take(pa.array([i for i, _ in found], pa.int64()))]
-                columns.append(pa.array([xxhash.xxh3_128_digest(c) for _, c in found], pa.binary()))
-                names = ["doc_id", "hash"]
-                if with_bytes:
-                    columns.append(pa.array([c for _, c in found], pa.binary()))
-                    names.append("chunk")
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    return chunks
+
+def cut(lines: list[bytes]) -> tuple[list[int], list[bytes]]:
+    """The places of the lines with text, and the digest of the chunk that starts at each but the last."""
+    places = [i for i, line in enumerate(lines) if line.strip()]
+    return places, [sha256(b"\n".join(lines[a : b + 1])).digest() for a, b in zip(places, places[1:])]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, texts = batch.column(0), batch.column(1)
+        for at in range(0, len(ids), 500):
+            found = [cut((t.as_py() or b"").split(b"\n"))[1] for t in texts[at : at + 500]]
+            rows = np.repeat(np.arange(at, at + len(found)), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array([h for f in found for h in f], pa.binary())], ["doc_id", "hash"])
+
+
+def without_repeated(text: bytes, drop: set[bytes], own: set[bytes]) -> tuple[bytes, int, int]:
+    """What is left of a text, its number of lines and how many were removed.
+
+    Chunks in ``drop`` are removed, and those in ``own`` where they stand again
+    behind the end of their first occurrence. Blank lines go with the line
+    before them, those at the start with the first line.
+    """
+    lines = text.split(b"\n")
+    places, chunks = cut(lines)
+    gone, first = [False] * len(places), {}
+    for i, chunk in enumerate(chunks):
+        if chunk in drop or chunk in own and i - first.setdefault(chunk, i) > 1:
+            gone[i] = gone[i + 1] = True
+    ends = [*places[1:], len(lines)]
+    starts = [0, *places[1:]]
+    left = [line for a, b, g in zip(starts, ends, gone) if not g for line in lines[a:b]] if places else lines
+    return b"\n".join(left), len(lines), len(lines) - len(left)
 
 
 def _without(text: Column, drop: Column, own: Column) -> Column:
-    """A text without the chunks in ``drop``, and without those in ``own`` after their first occurrence in it."""
+    """:func:`without_repeated` of a text column; without any chunk to remove, a text stays as it is."""
 
     @F.pandas_udf("text string, n_lines long, n_removed long")
     def kept(texts: pd.Series, drops: pd.Series, owns: pd.Series) -> pd.DataFrame:
         rows = []
-        for whole, gone, once in zip(texts, drops, owns):
+        for whole, drop, own in zip(texts, drops, owns):
             if whole is None:
                 rows.append((None, 0, 0))
-                continue
-            total = whole.count(b"\n") + 1
-            if gone is None and once is None:
-                rows.append((whole.decode("utf-8", "replace"), total, 0))
-                continue
-            gone, once = set(gone if gone is not None else ()), set(once if once is not None else ())
-            left, removed = [], 0
-            for n, chunk in cut(whole):
-                name = xxhash.xxh3_128_digest(chunk) if n > 1 else None
-                if name in gone:
-                    removed += n
-                    continue
-                if name in once:
-                    once.remove(name)
-                    gone.add(name)
-                left.append(chunk)
-            rows.append((b"\n".join(left).decode("utf-8", "replace"), total, removed))
+            elif drop is None and own is None:
+                rows.append((whole.decode("utf-8", "replace"), whole.count(b"\n") + 1, 0))
+            else:
+                left, total, removed = without_repeated(whole, set(drop), set(own))
+                rows.append((left.decode("utf-8", "replace"), total, removed))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])
 
     return kept(text.cast("binary"), drop, own)
@@ -100,16 +89,11 @@ def remove_repeated_chunks(docs: DataFrame, folder: str) -> DataFrame:
     they have the names of the two added ones, which are replaced.
     """
     named = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    counted = (
-        named.mapInArrow(_multi_line_chunks(True), _chunk_schema(docs, ", chunk binary"))
-        .groupBy("hash", "chunk")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-        .groupBy("hash")
-        .agg(F.count("*").alias("texts"), F.max("n").alias("n"), F.min("first").alias("first"))
-    )
-    repeated = stored(counted.where("n > 1 and texts = 1").select("hash", "first"), folder, "repeated")
-    places = named.mapInArrow(_multi_line_chunks(False), _chunk_schema(docs, "")).join(repeated, "hash")
-    marks = places.groupBy("doc_id").agg(
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    chunks = stored(named.mapInArrow(_chunks, f"doc_id {id_type}, hash binary"), folder, "chunks")
+    counted = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    repeated = stored(counted.where("n > 1").select("hash", "first"), folder, "repeated")
+    marks = chunks.join(repeated, "hash").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("doc_id") != F.col("first"), F.col("hash"))).alias("_drop"),
         F.collect_set(F.when(F.col("doc_id") == F.col("first"), F.col("hash"))).alias("_own"),
     )
@@ -120,7 +104,3 @@ def remove_repeated_chunks(docs: DataFrame, folder: str) -> DataFrame:
         F.col("_kept.n_lines").alias("n_lines"),
         F.col("_kept.n_removed").alias("n_removed_lines"),
     )
-
-
-def _chunk_schema(docs: DataFrame, more: str) -> str:
-    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, hash binary{more}"

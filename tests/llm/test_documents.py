@@ -134,6 +134,20 @@ def test_repeated_passages_of_lines_go_and_first_ones_stay(spark):
         assert found[i].text.count("\n") + 1 == found[i].n_lines - found[i].n_removed_lines
 
 
+def test_short_passages_go_whole_and_single_lines_stay(spark):
+    passages = {n: "\n\n".join(f"passage of {n}, line {i}" for i in range(n)) for n in range(1, 9)}
+    around = lambda i, n: (f"own start {i} {n}", f"own end {i} {n}")
+    rows = [(i, "\n".join("\n".join([around(i, n)[0], passages[n], around(i, n)[1]]) for n in passages)) for i in range(3)]
+    rows += [(5, passages[2] + "\n"), (6, "a\na\na"), (7, "b\nc\n\nx\nb\nc\n\ny"), (8, "\n \n"), (9, "\n \n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed_lines) for r in line_chunks.remove_repeated_chunks(docs, job_dir(spark, "test")).collect()}
+    assert found[0] == (rows[0][1], 0)
+    for i in (1, 2):
+        left = [line for n in passages for line in (around(i, n)[0], *[passages[1]] * (n == 1), around(i, n)[1])]
+        assert found[i] == ("\n".join(left), sum(2 * n - 1 for n in range(2, 9)))
+    assert [found[i] for i in range(5, 10)] == [("", 4), ("a\na\na", 0), ("b\nc\n\nx\ny", 3), ("\n \n", 0), ("\n \n", 0)]
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     north, south = "quick brown fox jumps over lazy dogs".split(), "il gatto nero dorme sotto una sedia".split()
     rng = random.Random(1)
