@@ -4,8 +4,9 @@ Markup is stripped so that every block of the page becomes one line. Text that
 its element marks as a menu, header, footer, sidebar, notice, advert, form or
 reader comment has no length, and neither has text outside the article where
 the page marks one. Over the lines runs a window that sums their lengths: the
-sum surges where the main text starts and dives where it ends, and all lines
-between these points are kept.
+sum surges where main text starts and dives to nothing where it ends, and all
+lines between a surge and its dive are kept. An insertion in the text gives
+several of these.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines
-LEAST = 40  # characters in a window of the main text, on pages that mark no article
+LEAST = 40  # characters in the fullest window between a surge and its dive, on pages that mark no article
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -134,13 +135,10 @@ def main_text(page: str | None) -> str:
     if not length.any():
         return ""
     sums = np.convolve(length, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(length)]
-    high = sums >= (1 if marked else min(LEAST, sums.max()))
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], high, [False]])))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], sums > 0, [False]])))
     surges, dives = edges[::2], edges[1::2]
-    if marked:  # all of the article, also around a long insertion
-        surges, dives = surges[:1], dives[-1:]
-    best = int(np.argmax([length[a:b].sum() for a, b in zip(surges, dives)]))
-    return "\n".join(found[i][0] for i in range(surges[best], dives[best]) if length[i])
+    main = np.maximum.reduceat(sums, surges) >= (1 if marked else min(LEAST, sums.max()))
+    return "\n".join(found[i][0] for a, b in zip(surges[main], dives[main]) for i in range(a, b) if length[i])
 
 
 def main_texts(page: Column) -> Column:

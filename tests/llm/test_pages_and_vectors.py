@@ -29,6 +29,16 @@ def test_pages_without_an_article_element_keep_the_densest_lines():
     assert main_text.main_text(page).startswith("Paragraph 0")
 
 
+def test_an_insertion_does_not_end_an_article_without_an_element():
+    long = [f"<p>Paragraph {i} tells a little more about the thing than the last.</p>" for i in range(6)]
+    links = "<ul>" + "<li><a href=x>A related page with quite a long title</a>" * 4 + "</ul>"
+    short = "<p>No.</p><p>Yes!</p><p>Why?</p><p>So.</p>"
+    kept = main_text.main_text(f"{links}<div>{long[0]}{long[1]}{links}{long[2]}{short}{long[3]}<aside>Buy</aside>{links}{long[4]}{long[5]}</div>{links}")
+    assert [line.split(" tells")[0] for line in kept.split("\n")] == [
+        "Paragraph 0", "Paragraph 1", "Paragraph 2", "No.", "Yes!", "Why?", "So.", "Paragraph 3", "Paragraph 4", "Paragraph 5"
+    ]
+
+
 def test_odd_pages():
     for page, text in [(None, ""), ("", ""), ("<", "<"), ("<p", ""), ("plain", "plain"), ("<script>x", ""), ("<article><p>a<p>b", "a\nb")]:
         assert main_text.main_text(page) == text
