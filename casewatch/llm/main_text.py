@@ -1,4 +1,4 @@
-"""The main text of a web page by its line-block distribution.
+"""The main text of a web page by its article element or its line-block distribution.
 
 Markup is stripped so that every block of the page becomes one line. Text that
 its element marks as a menu, header, footer, sidebar, notice, advert, form or
@@ -6,7 +6,7 @@ reader comment has no length, and neither has text outside the article where
 the page marks one. Over the lines runs a window that sums their lengths: the
 sum surges where main text starts and dives to nothing where it ends, and all
 lines between a surge and its dive are kept. An insertion in the text gives
-several of these.
+several of these. Where the page marks an article, all text in it is kept.
 """
 
 from __future__ import annotations
