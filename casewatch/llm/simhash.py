@@ -154,17 +154,17 @@ def _arranged(print_: Column, order: list[tuple[int, int]]) -> Column:
     return reduce(lambda acc, x: F.shiftleft(acc, x[1][1]).bitwiseOR(x[0]), zip(parts[1:], order[1:]), parts[0])
 
 
-def near_duplicates(docs: DataFrame, folder: str, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
+def _components(docs: DataFrame, folder: str, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, tag, fingerprint)`` of every row, and ``(fingerprint, component, first)`` of every distinct fingerprint.
 
-    ``component_id`` is the smallest doc_id among all documents reachable over
-    fingerprints at most ``max_bits`` bits apart. A text that is null or has no
-    words has fingerprint 0 and is linked like any other. Rows with one doc_id
-    are told apart by their text only. An empty table gives an empty table.
-    ``folder`` takes the intermediate tables.
+    ``component`` is the smallest fingerprint reachable. ``first`` is the
+    smallest ``(doc_id, tag)`` with the fingerprint, where ``tag`` is a hash of
+    the text; it is null if all its rows have a null doc_id, which link nothing.
     """
-    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), folder, "prints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), folder, "distinct")
+    tagged = docs.select("doc_id", F.xxhash64("text").alias("tag"), fingerprints(F.col("text"), shingle).alias("fingerprint"))
+    prints = stored(tagged, folder, "prints")
+    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "tag"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(document).alias("first")), folder, "distinct")
 
     width = 64 // (max_bits + 2)
     blocks = [(i * width, width) for i in range(max_bits + 2)]
@@ -174,28 +174,44 @@ def near_duplicates(docs: DataFrame, folder: str, shingle: int = 3, max_bits: in
         order = [*pair, *(b for b in blocks if b not in pair), *left_over]
         keys.append(F.struct(F.lit(i).cast("long").alias("pair"), _arranged(F.col("fingerprint"), order).alias("key")))
     dealt = (
-        distinct.where("doc_id is not null")
-        .select(F.explode(F.array(*keys)).alias("k"), "doc_id")
-        .select("k.pair", "k.key", "doc_id")
+        distinct.where("first is not null")
+        .select(F.explode(F.array(*keys)).alias("k"), "fingerprint")
+        .select("k.pair", "k.key", "fingerprint")
         .repartition("pair", F.shiftrightunsigned("key", 64 - 2 * width))
         .sortWithinPartitions("pair", F.col("key").bitwiseXOR(F.lit(-(1 << 63))))  # unsigned order
     )
     links = dealt.mapInArrow(_shard_links(max_bits, 2 * width), "a long, b long")
-    components = connected_components(links, folder).toDF("doc_id", "component_id")
-    named = stored(
-        distinct.join(components, "doc_id", "left").select(
-            "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
-        ),
-        folder,
-        "named",
+    components = connected_components(links, folder).toDF("fingerprint", "component")
+    named = distinct.join(components, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first"
     )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints, stored(named, folder, "named")
+
+
+def near_duplicates(docs: DataFrame, folder: str, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
+
+    ``component_id`` is the smallest doc_id among all documents reachable over
+    fingerprints at most ``max_bits`` bits apart. A text that is null or has no
+    words has fingerprint 0 and is linked like any other. Different texts under
+    one doc_id are different documents. An empty table gives an empty table.
+    ``folder`` takes the intermediate tables.
+    """
+    prints, named = _components(docs, folder, shingle, max_bits)
+    ids = stored(named.groupBy("component").agg(F.min("first.doc_id").alias("component_id")), folder, "ids")
+    of_prints = stored(named.join(ids, "component").select("fingerprint", "component_id"), folder, "of-prints")
+    return prints.join(of_prints, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, folder: str, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near duplicates: of each component, the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document, of which one row stays.
+    Rows that repeat both doc_id and text count as one document, of which one
+    row stays; different texts under one doc_id are ordered by a hash. Rows
+    with a null doc_id all stay.
     """
-    first = near_duplicates(docs, folder, shingle, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(stored(first, folder, "first"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    _, named = _components(docs, folder, shingle, max_bits)
+    first = named.where("first is not null").groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    tagged = docs.where("doc_id is not null").withColumn("_tag", F.xxhash64("text"))
+    kept = tagged.join(stored(first, folder, "first").withColumnRenamed("tag", "_tag"), ["doc_id", "_tag"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "_tag"]).select(docs.columns).unionAll(docs.where("doc_id is null"))

@@ -121,6 +121,15 @@ def test_fingerprints_within_two_bits_are_one_group(spark, docs, texts):
     assert sorted(r.doc_id for r in simhash.one_of_each_group(docs, job_dir(spark, "test")).collect()) == sorted(set(group.values()))
 
 
+def test_documents_without_an_id_or_with_a_shared_one_are_not_lost(spark):
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(None, a), (None, b), (1, b), (1, c), (1, c), (2, c), (3, d), (4, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each_group(docs, job_dir(spark, "test")).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (1, b), (1, c), (3, d)], key=str)
+
+
 def test_repeated_passages_of_lines_go_and_first_ones_stay(spark):
     rng = random.Random(2)
     passage = "\n".join(f"shared line {i} {rng.random()}" for i in range(40))
