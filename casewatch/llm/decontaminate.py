@@ -162,7 +162,8 @@ def shard_hits(known: Windows, texts: list[np.ndarray]) -> list[tuple[int, list,
         best[d, i] = max(best.get((d, i), (0, 0)), (n, int(starts[d]) - p))
     matches: dict[int, list] = {}
     for (d, i), (n, p) in best.items():
-        matches.setdefault(d, []).append({"item_id": known.ids[i], "start": -p, "n_words": n})
+        if known.ids[i] is not None:
+            matches.setdefault(d, []).append({"item_id": known.ids[i], "start": -p, "n_words": n})
     return [(len(t), spans.get(d, []), matches.get(d, [])) for d, t in enumerate(texts)]
 
 
@@ -174,11 +175,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     longest verbatim match: ``item_id``, first word and number of words.
 
     A null or empty text has no words, hits nothing and is never found. Texts
-    that repeat in the benchmark are found each under its own id; a null id is
-    left out. Columns of ``docs`` with the added names are replaced.
+    that repeat in the benchmark are found each under its own id; the words of
+    a text with a null id are hit, but ``matches`` leaves it out. Columns of
+    ``docs`` with the added names are replaced.
     """
     spark = docs.sparkSession
-    items = benchmark.where("item_id is not null").select("item_id", F.col("text").cast("binary").alias("text"))
+    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     n_blocks = 1 + size // BLOCK_BYTES

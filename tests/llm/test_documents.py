@@ -108,6 +108,14 @@ def test_benchmark_words_are_hit_wherever_a_window_stands(spark, docs, texts):
     assert {r.doc_id for r in clean.collect()} == {i for i, (_, n, _) in expected.items() if not n}
 
 
+def test_benchmark_texts_without_an_id_are_hit_too(spark):
+    docs = spark.createDataFrame([(1, "so the answer is four then"), (2, "nothing of it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "The answer is four"), ("a", "answer is")], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, [m.item_id for m in r.matches]) for r in decontaminate.find_benchmark_text(docs, benchmark).collect()}
+    assert found == {1: (4, ["a"]), 2: (0, [])}
+    assert [r.doc_id for r in decontaminate.without_benchmark_text(docs, benchmark).collect()] == [2]
+
+
 def test_fingerprints_within_two_bits_are_one_group(spark, docs, texts):
     prints = {i: simhash.fingerprint(t and t.encode(), 3) for i, t in texts.items()}
     group = {i: i for i in prints}
