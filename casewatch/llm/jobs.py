@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import bpe, decontaminate, language, line_chunks, main_text, quality, repeated_text, simhash, top_k, url_filter
+from casewatch.llm import (
+    bpe,
+    decontaminate,
+    language,
+    lexical_search,
+    line_chunks,
+    main_text,
+    quality,
+    repeated_text,
+    resampling,
+    simhash,
+    top_k,
+    url_filter,
+)
 from casewatch.sources.tables import read_table
 from casewatch.sources.workspace import job_dir, stored
 
@@ -107,3 +120,15 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = repeated_text.remove_repeated_text(docs, job_dir(spark, "repeated-text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark, and its place among the five percent drawn by it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return resampling.resample(docs, read_table(spark, data_dir, "benchmark"), job_dir(spark, "resampling"), percent=5, least_words=20, seed=42)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best by its words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lexical_search.search(docs, read_table(spark, data_dir, "benchmark"), job_dir(spark, "lexical-search"), k=10)
