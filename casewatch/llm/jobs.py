@@ -96,7 +96,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.as_integers(F.col("embedding")).alias("x"))
-    return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors, job_dir(spark, "top-k"), k=5)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from casewatch.llm import main_text, top_k, url_filter
@@ -73,8 +74,10 @@ def test_cascade_tells_listed_keys_from_all_others(spark):
     assert keys.where(url_filter.is_listed(F.col("key"), levels) != (F.col("key") % 40 == 7)).count() == 0
 
 
-def test_best_matches_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "SHARD_ROWS", 150)
+@pytest.mark.parametrize("sizes", [{}, {"SHARD_ROWS": 150, "SCORES": 500, "BLOCK_NUMBERS": 100}])
+def test_best_matches_equal_brute_force(spark, sizes, monkeypatch):
+    for name, size in sizes.items():
+        monkeypatch.setattr(top_k, name, size)
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(600, 6)).round(1)
     rows[50:80] = rows[50]  # ties
@@ -84,7 +87,7 @@ def test_best_matches_equal_brute_force(spark, monkeypatch):
     vectors = spark.createDataFrame(table + odd + table[:3], "vec_id long, embedding array<float>").select(
         "vec_id", top_k.as_integers(F.col("embedding")).alias("x")
     )
-    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k.top_k(vectors.where("vec_id % 10 = 0"), vectors, 5).collect()}
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k.top_k(vectors.where("vec_id % 10 = 0"), vectors, job_dir(spark, "test"), 5).collect()}
     whole = np.floor(256 * rows.astype(np.float32).astype(float)).astype(int)
     expected = {}
     for q in range(0, 600, 10):
@@ -92,3 +95,22 @@ def test_best_matches_equal_brute_force(spark, monkeypatch):
         others = [i for i in np.lexsort((np.arange(600), -score)) if i != q][:5]
         expected |= {(q, n + 1): (i, score[i]) for n, i in enumerate(others)}
     assert found == expected
+
+
+def test_reading_stops_early_where_few_vectors_stand_out():
+    rng = np.random.default_rng(5)
+    rows = rng.integers(-5, 5, (4000, 8)).astype(float)
+    rows[:9] *= 40
+    shard = top_k.Shard(np.arange(4000), rows)
+    queries = rows[:9]
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    reached = np.sort(queries @ rows.T)[:, -3]
+    assert shard.depths(up, down, reached).max() < 20
+    found = [np.concatenate(c) for c in zip(*shard.top(queries, np.full(9, -1), 3, np.full(9, -np.inf)))]
+    best = top_k._best(*found, 3)
+    assert [i.tolist() for i in best[1].reshape(9, 3)] == [np.lexsort((np.arange(4000), -q))[:3].tolist() for q in queries @ rows.T]
+
+
+def test_no_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, x array<bigint>")
+    assert top_k.top_k(none, none, job_dir(spark, "test")).count() == 0
