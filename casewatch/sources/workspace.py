@@ -19,10 +19,15 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_written: set[str] = set()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder (URI or path) that the session's configuration names."""
     context = spark.sparkContext
@@ -55,9 +60,37 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     files instead of recomputing, and survive the loss of executors."""
     path = join(folder, name)
     df.write.mode("overwrite").parquet(path)
+    _written.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, folder: str, *names: str) -> None:
+    """Delete tables that :func:`stored` has written in this process, once their successors are written."""
+    for name in names:
+        path = join(folder, name)
+        if path not in _written:
+            raise ValueError(f"not written here: {path}")
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        _written.remove(path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete each query's shuffle files as soon as it ends, for jobs of many steps that each write a table.
+
+    Spark keeps them otherwise until the driver's memory is collected. Only for
+    use where no other thread writes with the same session.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def join(base: str, *parts: str) -> str:
     """Join path parts; works for plain paths and ``scheme://`` URIs."""
     if "://" in base or base.startswith("file:"):
