@@ -7,33 +7,42 @@ have equal anchors, and neighbouring windows mostly share theirs, so a text
 falls into short stretches with one anchor each. Stretches whose anchor is
 unique in the corpus need no further look.
 
-The others are grouped by their bytes. All occurrences of a stretch but the
-first are removed whole. The first occurrences go to shards by anchor, in
+The others are grouped by anchor and SHA-256. All occurrences of a stretch but
+the first are removed whole. The first occurrences go to shards by anchor, in
 corpus order. A shard's suffix array and common prefixes give its equal
 windows; a group of one anchor that is too large for a shard is cut into
 several, and each looks up its windows in those before it by binary search.
+
+An anchor in a passage that very many documents share has a different stretch
+in each of them at the passage's edges. Where these exceed ``GROUP_BYTES``, one
+task can't hold them, and each of their windows is looked up by its own SHA-256.
+
+Only places and digests are shuffled until it is known which stretches a shard
+needs. Tables and shuffle files are deleted once the next table is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.suffix_array import common_prefixes, suffix_array
-from casewatch.sources.workspace import stored
+from casewatch.sources.workspace import discard, short_lived_shuffles, stored
 
 LENGTH = 100
 GRAM = 32
 SLICE = 1 << 20  # bytes of a text looked at together
 SHARD_BYTES = 1 << 22
+GROUP_BYTES = 1 << 25  # stretches of one anchor that a task looks up together
 FLUSH = 1 << 15  # stretches passed on at a time
 PACKED = 7  # symbols in the first sort key
+PLACE = "doc_id", "tag", "start"
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,17 +86,17 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(n), *of.columns], ["anchor", "n", "doc_id", "tag"])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "name", "stretch", "doc_id", "tag", "start"]
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, size and digest of the stretches whose anchors are repeated; a few texts at a time."""
+    names = ["anchor", "name", "doc_id", "tag", "start", "size"]
     for batch in batches:
-        rows, anchors, starts, found = [], [], [], []
+        rows, found, digests = [], [], []
 
         def flush() -> pa.RecordBatch:
             of = batch.select([0, 1]).take(pa.array(np.concatenate(rows)))
-            digests = pa.array(list(map(xxhash.xxh3_128_digest, found)), pa.binary())
-            anchor, start = pa.array(np.concatenate(anchors)), pa.array(np.concatenate(starts))
-            out = pa.RecordBatch.from_arrays([anchor, digests, pa.array(found, pa.binary()), *of.columns, start], names)
-            for part in (rows, anchors, starts, found):
+            anchor, start, size = (pa.array(np.concatenate(c)) for c in zip(*found))
+            out = pa.RecordBatch.from_arrays([anchor, pa.array(digests, pa.binary()), *of.columns, start, size], names)
+            for part in (rows, found, digests):
                 part.clear()
             return out
 
@@ -98,15 +107,43 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in range(0, len(at), FLUSH):
                 of = at[part : part + FLUSH]
                 rows.append(np.full(len(of), row))
-                anchors.append(anchor[of])
-                starts.append(start[of])
-                found += [text[a:b] for a, b in zip(start[of].tolist(), end[of].tolist())]
-                if len(found) >= FLUSH:
+                found.append((anchor[of], start[of], end[of] - start[of]))
+                digests += [sha256(text[a:b]).digest()[:16] for a, b in zip(start[of].tolist(), end[of].tolist())]
+                if len(digests) >= FLUSH:
                     yield flush()
         if rows:
             yield flush()
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches that are asked for in a list with each text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            asked = part.column(3)
+            row = np.repeat(np.arange(part.num_rows), asked.value_lengths().to_numpy())
+            anchor, start, size, large = asked.flatten().flatten()
+            texts = part.column(2).to_pylist()
+            cut = [texts[r][a : a + n] for r, a, n in zip(row.tolist(), start.to_pylist(), size.to_pylist())]
+            of = part.select([0, 1]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([anchor, pa.array(cut, pa.binary()), *of.columns, start, large], ["anchor", "stretch", "doc_id", "tag", "start", "large"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest and place of every window of the stretches."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            texts = part.column(0).to_pylist()
+            counts = np.array([len(t) - LENGTH + 1 for t in texts])
+            row = np.repeat(np.arange(len(texts)), counts)
+            within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            digests = [sha256(texts[r][i : i + LENGTH]).digest()[:16] for r, i in zip(row.tolist(), within.tolist())]
+            of = part.select([1, 2]).take(pa.array(row))
+            start = part.column(3).to_numpy()[row] + within
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), *of.columns, pa.array(start)], ["name", "doc_id", "tag", "start"])
+
+
 class Shard:
     """Stretches in corpus order, with the sorted places of their windows."""
 
@@ -172,6 +209,8 @@ def _shard_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if rows and row[2:] == rows[-1][2:] and row[0] == last:  # from a repeated row
+                continue
             if size >= SHARD_BYTES:
                 yield spans()
                 if row[0] != last:
@@ -210,43 +249,60 @@ def _without(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
+def _later(found: DataFrame, size: Column, firsts: DataFrame) -> DataFrame:
+    """Spans of all rows whose name stands at an earlier place as well."""
+    again = found.join(firsts.where("n > 1").select("name", "first"), "name")
+    return again.where(F.struct(*PLACE) != F.col("first")).select("doc_id", "tag", F.col("start").alias("a"), (F.col("start") + size).alias("b"))
+
+
 def remove_repeated_text(docs: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, n_bytes, kept, n_removed, n_spans)`` for every row of ``docs``; ``kept`` has the remaining bytes.
 
     The corpus is in the order of doc_id. A null text counts as empty. Rows
     that repeat both id and text are one document, and each shows its result;
     different texts under one id are ordered by a hash. Rows with a null
-    doc_id are neither searched nor changed.
+    doc_id are neither searched nor changed. An empty table gives an empty one.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     tagged = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("text")).withColumn("tag", F.xxhash64("text"))
-    texts = tagged.where(f"doc_id is not null and octet_length(text) >= {LENGTH}").select("doc_id", "tag", "text")
+    with short_lived_shuffles(docs.sparkSession):
+        spans = _repeated_spans(tagged.where(f"doc_id is not null and octet_length(text) >= {LENGTH}").select("doc_id", "tag", "text"), folder)
+    joined = tagged.join(spans, ["doc_id", "tag"], "left").withColumn("r", _without(F.col("text"), F.col("spans")))
+    return joined.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "r.*")
 
+
+def _repeated_spans(texts: DataFrame, folder: str) -> DataFrame:
+    """``(doc_id, tag, spans)``: for each text with repeated bytes the spans that hold them, which may overlap."""
+    spark = texts.sparkSession
     anchors = stored(texts.mapInArrow(_anchors, "anchor long, n long, doc_id long, tag long"), folder, "anchors")
     repeated = stored(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), folder, "repeated")
-    lists = anchors.join(repeated, "anchor").groupBy("doc_id", "tag").agg(F.collect_set("anchor").alias("repeated"))
-    searched = texts.join(lists, ["doc_id", "tag"]).select("doc_id", "tag", "text", "repeated")
-    kind = "anchor long, name binary, stretch binary, doc_id long, tag long, start long"
-    found = stored(searched.mapInArrow(_candidates, kind), folder, "stretches")
-
-    place = F.struct("doc_id", "tag", "start")
-    firsts = found.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.min("stretch").alias("stretch"), F.count("*").alias("n"))
+    lists = stored(anchors.join(repeated, "anchor").groupBy("doc_id", "tag").agg(F.collect_set("anchor").alias("repeated")), folder, "lists")
+    discard(spark, folder, "anchors", "repeated")
+    kind = "anchor long, name binary, doc_id long, tag long, start long, size long"
+    found = texts.join(lists, ["doc_id", "tag"]).select("doc_id", "tag", "text", "repeated").mapInArrow(_named, kind)
+    found = stored(found, folder, "stretches")
+    discard(spark, folder, "lists")
+
+    # Equal stretches have equal anchors, so their digest alone groups them.
+    firsts = found.groupBy("name").agg(F.min(F.struct(*PLACE)).alias("first"), F.min("anchor").alias("anchor"), F.min("size").alias("size"), F.count("*").alias("n"))
     firsts = stored(firsts, folder, "firsts")
     # Windows of one stretch all differ, since its anchor stands elsewhere in each: an anchor with one stretch needs no shard.
-    in_corpus = Window.partitionBy("anchor").orderBy("doc_id", "tag", "start")
-    in_order = (
-        firsts.select("anchor", "stretch", "first.*")
-        .withColumns({"before": F.lag("start").over(in_corpus), "behind": F.lead("start").over(in_corpus)})
-        .where("before is not null or behind is not null")
-        .sortWithinPartitions("anchor", "doc_id", "tag", "start")
-        .select("anchor", "stretch", "doc_id", "tag", "start")
-    )
-    of_firsts = in_order.mapInArrow(_shard_spans, "doc_id long, tag long, a long, b long")
-    again = found.select("name", "doc_id", "tag", "start", F.octet_length("stretch").alias("size")).join(
-        firsts.where("n > 1").select("name", "first"), "name"
-    )
-    of_others = again.where(place != F.col("first")).select("doc_id", "tag", F.col("start").alias("a"), (F.col("start") + F.col("size")).alias("b"))
-    spans = of_firsts.unionAll(of_others).groupBy("doc_id", "tag").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
-    joined = tagged.join(spans, ["doc_id", "tag"], "left").withColumn("r", _without(F.col("text"), F.col("spans")))
-    return joined.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "r.*")
-
+    groups = firsts.groupBy("anchor").agg(F.count("*").alias("k"), (F.sum("size") > GROUP_BYTES).alias("large")).where("k > 1")
+    groups = stored(groups.select("anchor", "large"), folder, "groups")
+    asked = firsts.join(groups, "anchor").groupBy("first.doc_id", "first.tag").agg(F.collect_list(F.struct("anchor", "first.start", "size", "large")).alias("asked"))
+    kind = "anchor long, stretch binary, doc_id long, tag long, start long, large boolean"
+    cut = stored(texts.join(asked, ["doc_id", "tag"]).mapInArrow(_cut, kind), folder, "cut")
+
+    in_order = cut.where("not large").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "tag", "start")
+    spans = in_order.select("anchor", "stretch", "doc_id", "tag", "start").mapInArrow(_shard_spans, "doc_id long, tag long, a long, b long")
+    spans = spans.unionAll(_later(found, F.col("size"), firsts))
+    tables = ["stretches", "firsts", "groups", "cut"]
+    if not groups.where("large").isEmpty():
+        windows = cut.where("large").select("stretch", "doc_id", "tag", "start").mapInArrow(_windows, "name binary, doc_id long, tag long, start long")
+        windows = stored(windows, folder, "windows")
+        of_windows = stored(windows.groupBy("name").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")), folder, "of-windows")
+        spans = spans.unionAll(_later(windows, F.lit(LENGTH), of_windows))
+        tables += ["windows", "of-windows"]
+    spans = stored(spans.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("a", "b")).alias("spans")), folder, "spans")
+    discard(spark, folder, *tables)
+    return spans

@@ -50,9 +50,10 @@ def removed_by_hand(texts):
     return result
 
 
-@pytest.mark.parametrize("shard_bytes", [repeated_text.SHARD_BYTES, 300])
-def test_text_that_stands_earlier_is_removed(spark, docs, texts, shard_bytes, monkeypatch):
-    monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard_bytes)
+@pytest.mark.parametrize("sizes", [{}, {"SHARD_BYTES": 300}, {"GROUP_BYTES": 300}, {"GROUP_BYTES": 1000, "SHARD_BYTES": 500}])
+def test_text_that_stands_earlier_is_removed(spark, docs, texts, sizes, monkeypatch):
+    for name, size in sizes.items():
+        monkeypatch.setattr(repeated_text, name, size)
     found = repeated_text.remove_repeated_text(docs, job_dir(spark, "test")).collect()
     assert {r.doc_id: (r.n_bytes, bytes(r.kept), r.n_removed, r.n_spans) for r in found} == removed_by_hand(texts)
 
