@@ -38,7 +38,7 @@ from casewatch.sources.workspace import discard, short_lived_shuffles, stored
 LENGTH = 100
 GRAM = 32
 SLICE = 1 << 20  # bytes of a text looked at together
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 GROUP_BYTES = 1 << 25  # stretches of one anchor that a task looks up together
 FLUSH = 1 << 15  # stretches passed on at a time
 PACKED = 7  # symbols in the first sort key
