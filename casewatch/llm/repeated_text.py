@@ -37,7 +37,8 @@ from casewatch.sources.workspace import discard, short_lived_shuffles, stored
 
 LENGTH = 100
 GRAM = 32
-SLICE = 1 << 20  # bytes of a text looked at together
+PLACES = np.uint64((1 << 20) - 1)
+SLICE = int(PLACES) - LENGTH  # bytes of a text looked at together
 SHARD_BYTES = 1 << 20
 GROUP_BYTES = 1 << 25  # stretches of one anchor that a task looks up together
 FLUSH = 1 << 15  # stretches passed on at a time
@@ -61,16 +62,17 @@ def _stretches(text: bytes, offset: int) -> tuple[np.ndarray, np.ndarray, np.nda
         value = value[:-width] * np.uint64(0x9E3779B97F4A7C15) + value[width:]
         value ^= value >> np.uint64(32)
         value *= np.uint64(0xBF58476D1CE4E5B9)
-    least, place = value, np.arange(len(value), dtype=np.int32)
+    # The low bits give way to the place: the smallest number is the smallest hash, and the leftmost if equal.
+    least = value & ~PLACES | np.arange(len(value), dtype=np.uint64)
     width, grams = 1, LENGTH - GRAM + 1
-    while width < grams:  # smallest hash, leftmost if equal, over all places of a window
+    while width < grams:  # over all places of a window
         step = min(width, grams - width)
-        left = least[:-step] <= least[step:]
-        least, place = np.where(left, least[:-step], least[step:]), np.where(left, place[:-step], place[step:])
+        least = np.minimum(least[:-step], least[step:])
         width += step
+    place = (least & PLACES).view(np.int64)
     heads = np.flatnonzero(np.diff(place, prepend=-1))
     ends = np.append(heads[1:], len(place)) + LENGTH - 1
-    return least[heads].view(np.int64), heads + offset, ends + offset
+    return value[place[heads]].view(np.int64), heads + offset, ends + offset
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,7 @@ class Shard:
         for i in range(PACKED):
             packed = packed * 257 + padded[i : i + len(self.text)]
         order, _ = suffix_array(packed, LENGTH, PACKED)
-        new = common_prefixes(self.text, order, LENGTH) < LENGTH
+        new = common_prefixes(self.text, order, LENGTH, packed, PACKED) < LENGTH
         whole = np.repeat(self.ends, sizes) - 1 - np.arange(len(self.text)) >= LENGTH
         group = np.cumsum(new)[whole[order]]
         self.order = order[whole[order]]

@@ -43,12 +43,14 @@ def suffix_array(symbols: np.ndarray, depth: int, known: int = 1) -> tuple[np.nd
     return order, rank[:n]
 
 
-def common_prefixes(symbols: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+def common_prefixes(symbols: np.ndarray, order: np.ndarray, depth: int, packed: np.ndarray | None = None, known: int = 1) -> np.ndarray:
     """Length of the prefix that each sorted suffix shares with the one before it, up to ``depth``.
 
     By Kasai's observation, a suffix whose neighbour is the successor of its
     predecessor's neighbour shares one symbol less than its predecessor.
     Only the other suffixes are compared, all at once; the rest is filled in.
+    If each number in ``packed`` stands for ``known`` symbols from its place on,
+    they are compared in such steps first.
     """
     n = len(order)
     if not n:
@@ -58,13 +60,14 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, depth: int) -> np.nd
     follows = np.concatenate([[False], (before[1:] == before[:-1] + 1) & (before[:-1] >= 0) & (symbols[before[:-1]] == symbols[:-1])])
     apart = np.flatnonzero(~follows)
     length = np.zeros(n, np.int64)
-    live = apart[before[apart] >= 0]
-    while len(live):
-        i, j = live + length[live], before[live] + length[live]
-        inside = np.maximum(i, j) < n
-        same = np.zeros(len(live), bool)
-        same[inside] = symbols[i[inside]] == symbols[j[inside]]
-        live = live[same]
-        length[live] += 1
+    for by, size in ((packed, known), (symbols, 1)) if packed is not None else ((symbols, 1),):
+        live = apart[before[apart] >= 0]
+        while len(live):
+            i, j = live + length[live], before[live] + length[live]
+            inside = np.maximum(i, j) <= n - size
+            same = np.zeros(len(live), bool)
+            same[inside] = by[i[inside]] == by[j[inside]]
+            live = live[same]
+            length[live] += size
     last = np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
     return np.minimum(length[last] - (np.arange(n) - last), depth)[order]

@@ -218,3 +218,18 @@ def test_empty_tables_give_empty_results(spark, docs):
     ):
         assert result.count() == 0
     assert decontaminate.without_benchmark_text(docs, benchmark).count() == docs.count()
+
+
+def test_common_prefixes_in_steps_of_several_symbols():
+    import numpy as np
+
+    from casewatch.llm.suffix_array import common_prefixes, suffix_array
+
+    rng = random.Random(9)
+    text = np.array([rng.randrange(1, 3) for _ in range(300)] * 2 + [0] + [1] * 40)
+    packed = sum(np.append(text, np.zeros(4, int))[i : i + len(text)] * 3 ** (3 - i) for i in range(4))
+    order, _ = suffix_array(text, 1000)
+    suffixes = [tuple(text[i:]) for i in order]
+    assert suffixes == sorted(suffixes)
+    by_hand = [0] + [next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))) for a, b in zip(suffixes, suffixes[1:])]
+    assert common_prefixes(text, order, 1000).tolist() == common_prefixes(text, order, 1000, packed, 4).tolist() == by_hand
