@@ -23,6 +23,7 @@ from casewatch.operators import (
     linkage,
     modeling,
     metrics,
+    nowcast,
     outbreak,
     quality,
     reporting,
@@ -31,7 +32,7 @@ from casewatch.operators import (
 )
 from casewatch.sources.sinks import write_and_read, write_tables
 from casewatch.sources.tables import load_tables, read_table
-from casewatch.sources.workspace import job_dir, join, output_dir
+from casewatch.sources.workspace import job_dir, join, output_dir, stored
 
 
 def _raw(spark, data_dir, name):
@@ -437,10 +438,19 @@ def hospitalization_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.hospitalization_risk(cases, _jurisdictions(spark, data_dir))
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(nowcast.arrivals(_cases(spark, data_dir)), job_dir(spark, "arrivals"), "arrivals")
+
+
+def weekly_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each week's final count looked like at its end and in the three weeks after, next to what it became."""
+    return nowcast.weekly_count_nowcast(_arrivals(spark, data_dir))
+
+
 def weekly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight-week forecast per disease from the zero-filled weekly series, the running week included."""
+    """Eight-week forecast per disease from the zero-filled weekly series, with reports still to come added."""
     series = outbreak.filled_weekly_series(_weekly(spark, data_dir))
-    return modeling.weekly_count_forecast(modeling.complete_weeks(series))
+    return modeling.weekly_count_forecast(nowcast.completed_series(series, _arrivals(spark, data_dir)))
 
 
 def write_cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,21 @@ The feed is read with ``readStream``; progress (which files or offsets are
 done) lives in the query checkpoint. Work happens in ``foreachBatch``
 functions that write durable tables, partitioned by micro-batch id:
 
-* ``FirstReportLog``: each case id's first report, stored once. A batch
-  keeps its smallest ``record_seq`` per case id, removes the ids already
-  stored by earlier batches (null-safe anti join on the stored ``case_id``
-  column only) and writes the rest to its own ``_batch`` partition. The
-  stored table is the set of seen keys, so it survives restarts with the
-  data. A batch replayed after a stop overwrites its own partition and
-  compares only with earlier partitions, so it writes the same rows again,
-  never twice.
+* ``KeyedTable``: rows with a key, each key stored once. The table is dealt
+  into buckets by the hash of the key, and a batch compares its keys (null-safe
+  anti join on the stored key column) with the buckets that they fall into. It
+  writes new keys to its own ``_batch`` partitions. The stored table is the set
+  of seen keys, so it survives restarts with the data. A batch replayed after a
+  stop overwrites its own partitions and compares only with earlier ones, so it
+  writes the same rows again, never twice. ``FirstReportLog`` keeps the first
+  row of each key in this way.
 * ``DeltaLog``: per-batch additive aggregates (counts and sums of the new
   first reports); the current result is the sum over batches. Late reports
   simply add to the weeks or jurisdictions they belong to.
 
 Per-key work is done by Spark joins and aggregates, so a micro-batch costs
-a shuffle of its own rows plus a scan of one stored column, with no per-key
-Python calls.
+a shuffle of its own rows plus a scan of one column of its buckets, with no
+per-key Python calls.
 """
 
 from __future__ import annotations
@@ -26,24 +26,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casewatch.operators.cleaning import first_per_key
 from casewatch.schema import CASE_REPORTS
 
 BATCH_COL = "_batch"
+BUCKET_COL = "_bucket"
 #: Errors of reading a table that has no folder, or no file because all batches were empty.
 NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``_batch=batch_id`` of ``path``, replacing only that partition."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Write ``df`` as partition ``_batch=batch_id`` of ``path`` (or of each folder by ``within``), replacing only that."""
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
+        .partitionBy(*within, BATCH_COL)
         .parquet(path)
     )
 
@@ -59,31 +61,52 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     return df if before is None else df.where(F.col(BATCH_COL) < before)
 
 
-class FirstReportLog:
-    """Stores each case id's first report exactly once."""
+class KeyedTable:
+    """A stored table that grows by batches and holds each key once."""
 
-    def __init__(self, path: str, key: str = "case_id", columns: Sequence[str] | None = None):
+    def __init__(self, path: str, schema: StructType, key: str = "case_id", buckets: int = 16):
         self.path = path
+        self.schema = schema
         self.key = key
-        self.columns = list(columns or CASE_REPORTS.fieldNames())
+        self.buckets = buckets
 
-    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's new first reports; return them (read back from storage)."""
-        spark = batch.sparkSession
-        fresh = first_per_key(batch.select(*self.columns), self.key)
-        stored = read_batches(spark, self.path, before=batch_id)
-        if stored is not None:
-            seen = stored.select(F.col(self.key).alias("_seen"))
-            fresh = fresh.join(seen, fresh[self.key].eqNullSafe(seen["_seen"]), "left_anti")
-        write_batch_partition(fresh, self.path, batch_id)
-        return self.current(spark, batch_id)
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def beside(self, rows: DataFrame, before: int) -> DataFrame:
+        """What batches earlier than ``before`` stored in the buckets that the keys of ``rows`` fall into."""
+        spark = rows.sparkSession
+        stored = read_batches(spark, self.path, before)
+        if stored is None:
+            return spark.createDataFrame([], self.schema)
+        touched = [r[0] for r in rows.select(self._bucket()).distinct().collect()]  # at most one for each bucket
+        return stored.where(F.col(BUCKET_COL).isin(touched)).select(*self.schema.fieldNames())
+
+    def insert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows whose key is new; return them (read back from storage). ``rows`` has each key once."""
+        seen = self.beside(rows, batch_id).select(F.col(self.key).alias("_seen"))
+        fresh = rows.select(*self.schema.fieldNames()).join(seen, rows[self.key].eqNullSafe(seen["_seen"]), "left_anti")
+        dealt = fresh.withColumn(BUCKET_COL, self._bucket()).repartition(BUCKET_COL)
+        write_batch_partition(dealt, self.path, batch_id, [BUCKET_COL])
+        return self.current(rows.sparkSession, batch_id)
 
     def current(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        """All stored first reports, or those of one batch; no rows if nothing is stored yet."""
+        """All stored rows, or those of one batch; no rows if nothing is stored yet."""
         stored = read_batches(spark, self.path)
         if stored is None:
-            return spark.createDataFrame([], CASE_REPORTS).select(*self.columns)
-        return (stored if batch_id is None else stored.where(F.col(BATCH_COL) == batch_id)).drop(BATCH_COL)
+            return spark.createDataFrame([], self.schema)
+        return (stored if batch_id is None else stored.where(F.col(BATCH_COL) == batch_id)).select(*self.schema.fieldNames())
+
+
+class FirstReportLog(KeyedTable):
+    """Stores the first row of each key exactly once."""
+
+    def __init__(self, path: str, schema: StructType = CASE_REPORTS, key: str = "case_id"):
+        super().__init__(path, schema, key)
+
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's rows with the smallest ``record_seq`` of keys not seen before; return them."""
+        return self.insert(first_per_key(batch.select(*self.schema.fieldNames()), self.key), batch_id)
 
 
 class DeltaLog:
@@ -97,8 +120,10 @@ class DeltaLog:
     def append(self, deltas: DataFrame, batch_id: int) -> None:
         write_batch_partition(deltas.select(*self.keys, *self.measures), self.path, batch_id)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        log = read_batches(spark, self.path)
+    def current(self, nothing: DataFrame) -> DataFrame:
+        """The sums over all batches; ``nothing`` is an empty table of aggregates, in case none was stored."""
+        log = read_batches(nothing.sparkSession, self.path)
+        log = nothing if log is None else log
         return log.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators.cleaning import tidy_case_rows
+from casewatch.schema import CASE_REPORTS
 from casewatch.sources.workspace import join
 from casewatch.streaming.feed import DeltaLog, FirstReportLog, run_available
 
@@ -56,7 +57,7 @@ def stream_weekly_case_counts(spark: SparkSession, feed: DataFrame, out_dir: str
         deltas.append(weekly_deltas(first.append(batch, batch_id)), batch_id)
 
     run_available(feed.writeStream.foreachBatch(process), join(out_dir, "_checkpoint"))
-    return deltas.current(spark).select(*WEEK_KEYS, *WEEK_MEASURES)
+    return deltas.current(weekly_deltas(spark.createDataFrame([], CASE_REPORTS))).select(*WEEK_KEYS, *WEEK_MEASURES)
 
 
 def completeness_deltas(first_reports: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def stream_jurisdiction_completeness(spark: SparkSession, feed: DataFrame, out_d
         deltas.append(completeness_deltas(first.append(batch, batch_id)), batch_id)
 
     run_available(feed.writeStream.foreachBatch(process), join(out_dir, "_checkpoint"))
-    return deltas.current(spark).select(
+    return deltas.current(completeness_deltas(spark.createDataFrame([], CASE_REPORTS))).select(
         "jurisdiction_id", "total_records",
         F.round(F.try_divide(F.col("_score_sum"), F.col("_score_n")), 1).alias("avg_completeness_score"),
         "missing_report_date", "missing_onset_date",

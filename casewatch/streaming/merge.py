@@ -2,12 +2,9 @@
 
 The feed is read as a stream; each micro-batch is cleaned (first report per
 case id within the batch, typed dates, repaired codes, week, flags) and the
-case ids the target already holds are removed with a null-safe anti join, so
-a later correction never replaces a stored row and a repeated delivery adds
-nothing. New rows go into the batch's own ``_batch`` partition of the target
-with dynamic partition overwrite: a batch replayed after a stop rewrites
-only its partition, and its anti join reads only earlier partitions, so the
-replay gives the same rows. Progress is recorded by the stream checkpoint.
+case ids the target already holds are left out, so a later correction never
+replaces a stored row and a repeated delivery adds nothing. A batch replayed
+after a stop writes the same rows again (see ``feed.KeyedTable``). Progress is recorded by the stream checkpoint.
 """
 
 from __future__ import annotations
@@ -15,27 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.operators.cleaning import clean_cases
+from casewatch.schema import CASE_REPORTS
 from casewatch.sources.workspace import join
-from casewatch.streaming.feed import BATCH_COL, read_batches, run_available, write_batch_partition
+from casewatch.streaming.feed import KeyedTable, run_available
 
 
 class CaseMerge:
     """``foreachBatch`` function that inserts unseen cleaned cases into ``target``."""
 
-    def __init__(self, target: str):
-        self.target = target
+    def __init__(self, spark: SparkSession, target: str):
+        self.table = KeyedTable(target, clean_cases(spark.createDataFrame([], CASE_REPORTS)).schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = clean_cases(batch)
-        stored = read_batches(batch.sparkSession, self.target, before=batch_id)
-        if stored is not None:
-            seen = stored.select(stored["case_id"].alias("_stored_id"))
-            fresh = fresh.join(seen, fresh["case_id"].eqNullSafe(seen["_stored_id"]), "left_anti")
-        write_batch_partition(fresh, self.target, batch_id)
+        self.table.insert(clean_cases(batch), batch_id)
 
 
 def merge_case_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     """Merge everything available in the feed into ``out_dir``/cases_clean; return the table."""
-    target = join(out_dir, "cases_clean")
-    run_available(feed.writeStream.foreachBatch(CaseMerge(target)), join(out_dir, "_checkpoint"))
-    return spark.read.parquet(target).drop(BATCH_COL)
+    merge = CaseMerge(spark, join(out_dir, "cases_clean"))
+    run_available(feed.writeStream.foreachBatch(merge), join(out_dir, "_checkpoint"))
+    return merge.table.current(spark)

@@ -131,11 +131,6 @@ def test_copies_under_another_id_are_on_the_same_side_of_the_split(spark):
     assert found.select("_split").distinct().count() == 2
 
 
-def test_the_latest_week_is_left_out_of_the_series(spark):
-    series = spark.sql("SELECT 'Measles' AS disease_name, date_add(date'2024-01-01', int(7 * id)) AS week_start, id AS case_count FROM range(3)")
-    assert [r.case_count for r in modeling.complete_weeks(series).orderBy("week_start").collect()] == [0, 1]
-
-
 def test_forecast_beats_series_mean_on_held_out_weeks(spark, root):
     sf = os.path.join(root, "sf0.01")
     weekly = metrics.weekly_case_counts(cleaning.clean_cases(read_table(spark, sf, "case_reports")))
