@@ -9,7 +9,10 @@ read back, which also cuts the lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewatch.functions.dates import parse_date
 from casewatch.operators import (
@@ -30,9 +33,10 @@ from casewatch.operators import (
     statistics,
     tracing,
 )
+from casewatch.sources.csv_files import column_counts, read_csv, write_csv
 from casewatch.sources.sinks import write_and_read, write_tables
 from casewatch.sources.tables import load_tables, read_table
-from casewatch.sources.workspace import job_dir, join, output_dir, stored
+from casewatch.sources.workspace import job_dir, join, new_version, publish, stored
 
 
 def _raw(spark, data_dir, name):
@@ -382,11 +386,12 @@ def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     missingness and duplicate tables are written under the job's output folder."""
     t = load_tables(spark, data_dir)
     args = (t["case_reports"], t["lab_results"], t["contacts"], t["jurisdictions"])
-    out = output_dir(spark, "validation_suite", data_dir)
+    out = new_version(spark, "validation_suite", data_dir)
     counts_path = join(out, "validation_counts")
     quality.validation_suite(*args).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     write_validation_details(spark, t, out)
+    publish(spark, out)
     return counts
 
 
@@ -453,6 +458,24 @@ def weekly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.weekly_count_forecast(nowcast.completed_series(series, _arrivals(spark, data_dir)))
 
 
+def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned tables and the analytical dataset as CSV; return what stands in each column, read back from the files."""
+    out = new_version(spark, "processed_csv_export", data_dir)
+    tables = {
+        "cases_clean.csv": clean_cases(spark, data_dir),
+        "lab_results_clean.csv": clean_lab_results(spark, data_dir),
+        "contacts_clean.csv": clean_contacts(spark, data_dir),
+        "surveillance_analytical.csv": analytical_dataset(spark, data_dir),
+    }
+    filled = []
+    for name, table in tables.items():
+        write_csv(table, join(out, name))
+        filled.append(column_counts(read_csv(spark, join(out, name), table.schema), F.lit(name).alias("file_name")))
+    result = stored(reduce(DataFrame.unionByName, filled), job_dir(spark, "processed-csv-export"), "columns")
+    publish(spark, out)
+    return result.select("file_name", "column_name", "position", "row_count", (F.col("row_count") - F.col("missing_count")).alias("filled_count"))
+
+
 def write_cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned cases written once under the shared folder and read back, for
     jobs that read them many times (model fitting iterates over them)."""

@@ -20,7 +20,7 @@ from casewatch.plans.jobs import write_validation_details
 from casewatch.schema import CASE_REPORTS
 from casewatch.sources.sinks import export_summary, write_and_read, write_table, write_tables
 from casewatch.sources.tables import load_tables, table_path
-from casewatch.sources.workspace import output_dir, join
+from casewatch.sources.workspace import join, new_version, publish
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 def surveillance_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load, validate, clean, build the analytical dataset, write processed
     tables and summaries; return the one-row run summary."""
-    out = out or output_dir(spark, "surveillance_run", data_dir)
+    out = out or new_version(spark, "surveillance_run", data_dir)
     raw = load_tables(spark, data_dir)
     facts = {n: raw[n] for n in ("case_reports", "lab_results", "contacts")}
 
@@ -68,7 +68,9 @@ def surveillance_run(spark: SparkSession, data_dir: str, out: str | None = None)
 
     cleaned = {"case_reports": cases, "lab_results": labs, "contacts": contacts}
     summary = reporting.run_summary(facts, cleaned, analytical)
-    return write_and_read(spark, summary, join(out, "run_summary"))
+    result = write_and_read(spark, summary, join(out, "run_summary"))
+    publish(spark, out)
+    return result
 
 
 def case_summary_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -77,7 +79,7 @@ def case_summary_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
     Returns the jurisdiction completeness, lowest mean score first.
     """
-    out = out or output_dir(spark, "case_summary_job", data_dir)
+    out = out or new_version(spark, "case_summary_job", data_dir)
     raw = spark.read.schema(CASE_REPORTS).parquet(table_path(data_dir, "case_reports"))
 
     key_fields = write_and_read(spark, quality.key_field_missingness(raw), join(out, "key_field_missingness"))
@@ -94,6 +96,7 @@ def case_summary_job(spark: SparkSession, data_dir: str, out: str | None = None)
         F.asc_nulls_first("avg_completeness_score"), F.asc_nulls_first("jurisdiction_id")
     )
     export_summary(result, join(out, "jurisdiction_completeness_csv"), ["avg_completeness_score", "jurisdiction_id"])
+    publish(spark, out)
     return result
 
 
@@ -103,7 +106,7 @@ def constrained_load(spark: SparkSession, data_dir: str, out: str | None = None)
     Cases load first; lab results and contacts are checked against the
     loaded cases. Returns rows in, loaded and rejected per table.
     """
-    out = out or output_dir(spark, "constrained_load", data_dir)
+    out = out or new_version(spark, "constrained_load", data_dir)
     raw = load_tables(spark, data_dir)
     summaries = []
     loaded_cases = None
@@ -122,4 +125,6 @@ def constrained_load(spark: SparkSession, data_dir: str, out: str | None = None)
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)
-    return write_and_read(spark, result, join(out, "load_summary"))
+    result = write_and_read(spark, result, join(out, "load_summary"))
+    publish(spark, out)
+    return result

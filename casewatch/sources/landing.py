@@ -14,7 +14,8 @@ one task per file.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewatch.schema import TABLE_SCHEMAS
+from casewatch.sources.csv_files import column_counts, read_csv
 from casewatch.sources.sinks import write_table
 from casewatch.sources.workspace import join
 
@@ -111,3 +113,26 @@ def land_raw_files(
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+#: Spellings of a missing value in extracts from other systems.
+MISSING_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def land_messy_files(
+    spark: SparkSession, csv_dir: str, out_dir: str, extracts: Mapping[str, tuple[str, str]] = EXTRACTS, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """Land extracts with missing values in many spellings and notes over several lines as Parquet under ``out_dir``.
+
+    Returns for each landed table and column the number of records, missing
+    values and values with a line break. All extracts must exist.
+    """
+    counts = []
+    for table, (file_name, feed) in extracts.items():
+        target = join(out_dir, table)
+        write_table(read_csv(spark, join(csv_dir, file_name), TABLE_SCHEMAS[feed], missing), target)
+        counts.append(column_counts(spark.read.parquet(target), F.lit(table).alias("table_name")))
+    return reduce(DataFrame.unionByName, counts).drop("position")

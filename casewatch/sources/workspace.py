@@ -7,10 +7,13 @@ directory. A machine-local temporary folder would not survive executor loss on
 a cluster, so an unset directory is an error there; only a session that runs
 in one process (``local[*]``) gets a temporary folder of its own.
 
-Two kinds of folder live there. ``job_dir`` is new for every call, so a later
-call never replaces files that an earlier result still reads. ``output_dir``
-is stable for a job and an input folder, also across sessions, so a rerun
-overwrites what the last run published.
+Two kinds of folder live there. ``job_dir`` is new for every call and holds
+intermediate tables. What a job publishes goes to ``new_version``, a new folder
+inside one that is stable for a job and an input folder, also across sessions.
+``publish`` makes it the current version once everything is written. So a rerun
+never changes files that an earlier result still reads, and whoever asks for
+``current_version`` never sees half a run. Old versions stay until the operator
+of the folder removes them.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 _written: set[str] = set()
+_versions: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,11 +54,41 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The folder where a job publishes its tables for one input folder; a rerun finds the same one."""
+    """The folder with the versions that a job has published for one input folder; a rerun finds the same one."""
     tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
     return join(shared_dir(spark), "casewatch", "published", job, tag)
 
 
+def new_version(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A fresh folder for what a run publishes."""
+    path = join(output_dir(spark, job, data_dir), f"version-{uuid.uuid4().hex[:12]}")
+    _versions.add(path)
+    return path
+
+
+def _pointer(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(join(folder, "CURRENT"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a complete version the current one; a folder that a caller chose is left as it is."""
+    if version in _versions:
+        folder, _, name = version.rpartition("/")
+        files, path = _pointer(spark, folder)
+        with closing(files.create(path, True)) as out:
+            out.write(bytearray(name, "utf-8"))
+
+
+def current_version(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """The folder that the last complete run published; None before the first."""
+    folder = output_dir(spark, job, data_dir)
+    files, path = _pointer(spark, folder)
+    if not files.exists(path):
+        return None
+    return join(folder, spark.read.text(join(folder, "CURRENT")).first()[0])
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table once as Parquet and return it read back: later steps read
     files instead of recomputing, and survive the loss of executors."""
