@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.llm.columns import unused
 from casewatch.llm.suffix_array import suffix_array
 
 WINDOW = 10
@@ -189,7 +190,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
         windows = Windows.of([(r["item_id"], r["text"] and bytes(r["text"])) for r in rows])
-        blocks[f"_block_{block}"] = _hits(F.col("text"), spark.sparkContext.broadcast(windows), id_type)
+        blocks[unused(kept, f"block_{block}")] = _hits(F.col("text"), spark.sparkContext.broadcast(windows), id_type)
     covered = F.aggregate(
         F.array_sort(F.concat(*[F.col(b)["spans"] for b in blocks])),
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
@@ -201,7 +202,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     return kept.withColumns(blocks).select(
         *kept.columns,
-        F.col("_block_0")["n_words"].alias("n_words"),
+        F.col(next(iter(blocks)))["n_words"].alias("n_words"),
         covered.alias("n_hit"),
         F.concat(*[F.col(b)["matches"] for b in blocks]).alias("matches"),
     )

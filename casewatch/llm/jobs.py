@@ -29,6 +29,8 @@ from casewatch.sources.workspace import job_dir, stored
 
 #: Score from which a document counts as good.
 GOOD = 0.3
+#: Bytes from which a repeated passage of several lines is removed: shorter ones are brackets, labels and the like.
+PASSAGE_BYTES = 60
 #: Hosts and starts of paths that are allowed or blocked; the longest that fits a URL decides.
 URL_RULES = [
     ("org", "/", "allow"),
@@ -64,7 +66,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the multi-line passages that stand earlier in the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return line_chunks.remove_repeated_chunks(docs, job_dir(spark, "line-chunks"))
+    return line_chunks.remove_repeated_chunks(docs, job_dir(spark, "line-chunks"), PASSAGE_BYTES)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

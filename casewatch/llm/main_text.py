@@ -46,29 +46,48 @@ APART_WORDS = frozenset(
 COMMENT_WORDS = frozenset("comment comments reply replies".split())
 
 
-def _apart(name: str, attributes: str, in_article: bool) -> bool:
+FIRM, LOOSE = 2, 1
+
+
+def _apart(name: str, attributes: str, in_article: bool) -> int:
+    """Whether an element holds no main text: surely (``FIRM``), or unless it turns out to wrap the article (``LOOSE``).
+
+    Words in a class, id or role count for blocks wherever they stand, but not
+    behind "with" and the like. Inside a sentence a whole name has to match.
+    """
+    if name == "form":
+        return LOOSE
     if name in APART or name == "header" and not in_article:
-        return True
+        return FIRM
     if name in ("html", "body", "main") or not attributes:
-        return False
+        return 0
     words = set()
     for _, value in ATTRIBUTE.findall(attributes):
         for one in value.strip("\"'").split():
-            parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", one)
-            if parts and parts[0].lower() not in ("has", "no", "with", "without"):
-                words.update(p.lower() for p in parts)
-    return not words.isdisjoint(COMMENT_WORDS if name == "article" else APART_WORDS)
-
-
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """Every block with text as (text, characters that may be main text, whether an article holds it)."""
-    found: list[tuple[str, int, bool]] = []
-    open_: list[tuple[str, bool, bool, bool]] = []  # name, apart, in an article, in a link
+            if name not in BLOCKS:
+                words.add(one.lower())
+                continue
+            parts = [p.lower() for p in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", one)]
+            end = next((i for i, p in enumerate(parts) if p in ("has", "no", "with", "without")), len(parts))
+            words.update(parts[:end] if parts[:1] != ["related"] or parts[1:2] != ["work"] else ())
+    if not words.isdisjoint(COMMENT_WORDS):
+        return FIRM
+    return 0 if name == "article" or words.isdisjoint(APART_WORDS) else LOOSE
+
+
+def lines(page: str) -> list[tuple[str, int, int]]:
+    """Every block with text as (text, characters that may be main text, whether an article holds it).
+
+    The last is 2 for a plain article, 1 for one inside a form or an element
+    that is named like an insertion, and 0 outside.
+    """
+    found: list[tuple[str, int, int]] = []
+    open_: list[tuple[str, int, int, bool]] = []  # name, apart, in an article, in a link
     parts: list[str] = []
     linked = 0
 
-    def state() -> tuple[str, bool, bool, bool]:
-        return open_[-1] if open_ else ("", False, False, False)
+    def state() -> tuple[str, int, int, bool]:
+        return open_[-1] if open_ else ("", 0, 0, False)
 
     def end_line() -> None:
         nonlocal linked
@@ -90,8 +109,8 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
             parts.append(text)
             linked += len(text) if link else 0
 
-    def block_apart() -> bool:
-        return next((apart for name, apart, _, _ in reversed(open_) if name in BLOCKS), False)
+    def block_apart() -> int:
+        return next((apart for name, apart, _, _ in reversed(open_) if name in BLOCKS), 0)
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -121,7 +140,11 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
                     break
         if name not in VOID:
             _, apart, article, link = state()
-            open_.append((name, apart or _apart(name, token[4], article), article or name in ("article", "main"), link or name == "a"))
+            own = _apart(name, token[4], article > 0)
+            if name in ("article", "main") and not article and own != FIRM:  # the article ends a wrapper's claim, but not a comment section's
+                article = 1 if apart == LOOSE else 2
+                apart = 0 if apart == LOOSE else apart
+            open_.append((name, max(apart, own), article, link or name == "a"))
     add(page[at:])
     end_line()
     return found
@@ -130,8 +153,8 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The main text, one line per block; empty if there is none."""
     found = lines(page or "")
-    marked = any(article and n for _, n, article in found)
-    length = np.array([n if article or not marked else 0 for _, n, article in found], np.int64)
+    marked = max((article for _, n, article in found if n), default=0)
+    length = np.array([n if article == marked or not marked else 0 for _, n, article in found], np.int64)
     if not length.any():
         return ""
     sums = np.convolve(length, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(length)]

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.graph import connected_components
+from casewatch.llm.columns import unused
 from casewatch.sources.workspace import stored
 
 SEED = 42
@@ -212,6 +213,7 @@ def one_of_each_group(docs: DataFrame, folder: str, shingle: int = 3, max_bits:
     """
     _, named = _components(docs, folder, shingle, max_bits)
     first = named.where("first is not null").groupBy("component").agg(F.min("first").alias("first")).select("first.*")
-    tagged = docs.where("doc_id is not null").withColumn("_tag", F.xxhash64("text"))
-    kept = tagged.join(stored(first, folder, "first").withColumnRenamed("tag", "_tag"), ["doc_id", "_tag"], "left_semi")
-    return kept.dropDuplicates(["doc_id", "_tag"]).select(docs.columns).unionAll(docs.where("doc_id is null"))
+    tag = unused(docs, "tag")
+    tagged = docs.where("doc_id is not null").withColumn(tag, F.xxhash64("text"))
+    kept = tagged.join(stored(first, folder, "first").withColumnRenamed("tag", tag), ["doc_id", tag], "left_semi")
+    return kept.dropDuplicates(["doc_id", tag]).select(docs.columns).unionAll(docs.where("doc_id is null"))

@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.llm.columns import unused
 from casewatch.sources.workspace import stored
 
 
@@ -123,8 +124,9 @@ def judge(pages: DataFrame, rules: DataFrame, folder: str, url: str = "url") ->
         for verdict, levels in lists.items()
     ]
     longest = F.array_max(F.array(*found))
-    return parts.withColumn("_rule", longest).select(
+    decided = unused(parts, "decided")
+    return parts.withColumn(decided, longest).select(
         *[c for c in parts.columns if c not in ("rule", "verdict")],
-        F.col("_rule.rule").alias("rule"),
-        F.coalesce("_rule.verdict", F.lit("allow")).alias("verdict"),
+        F.col(decided)["rule"].alias("rule"),
+        F.coalesce(F.col(decided)["verdict"], F.lit("allow")).alias("verdict"),
     )

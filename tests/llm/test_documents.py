@@ -166,6 +166,17 @@ def test_short_passages_go_whole_and_single_lines_stay(spark):
     assert [found[i] for i in range(5, 10)] == [("", 4), ("a\na\na", 0), ("b\nc\n\nx\ny", 3), ("\n \n", 0), ("\n \n", 0)]
 
 
+def test_a_least_length_spares_brackets_but_no_passages(spark):
+    passage = "\n".join(f"a line that many documents share, number {i}" for i in range(3))
+    rows = [(i, f"own {i}\n}}\n}}\nmore {i}\n{passage}\nend {i}", "d", "o", 1) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, drop string, own string, kept int")
+    found = line_chunks.remove_repeated_chunks(docs, job_dir(spark, "test"), least_bytes=60)
+    assert found.columns == [*docs.columns, "n_lines", "n_removed_lines"]
+    assert [r.text for r in found.orderBy("doc_id").collect()] == [rows[0][1], *(f"own {i}\n}}\n}}\nmore {i}\nend {i}" for i in (1, 2))]
+    tagged = docs.withColumn("tag", F.lit("t"))
+    assert {r.tag for r in simhash.one_of_each_group(tagged, job_dir(spark, "test")).collect()} == {"t"}
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     north, south = "quick brown fox jumps over lazy dogs".split(), "il gatto nero dorme sotto una sedia".split()
     rng = random.Random(1)

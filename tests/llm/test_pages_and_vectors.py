@@ -45,6 +45,23 @@ def test_odd_pages():
         assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="layout-with-sidebar"', 'div class="page-widget"', 'section class="promo"'])
+def test_an_article_is_found_inside_any_wrapper(wrapper):
+    name = wrapper.split()[0]
+    article = "<article><h1>Title</h1><p>Text of it.</p><div class=share>Share</div></article>"
+    page = f"<nav>Menu</nav><{wrapper}>{article}<p>Password</p></{name}><footer>End</footer>"
+    assert main_text.main_text(page) == "Title\nText of it."
+    other = "<section id=comments><article><p>Nice!</p></article></section><aside><article>More</article></aside>"
+    assert main_text.main_text(page + other) == "Title\nText of it."
+    if "with" not in wrapper:
+        assert main_text.main_text(f"{page}<article>Main one</article>") == "Main one"
+
+
+def test_names_of_inline_elements_do_not_tear_sentences():
+    page = '<article><p>The <span class="share-price">12 euro</span> price rose.<span class="ad">Buy</span></p><section class="related-work">Others did it.</section></article>'
+    assert main_text.main_text(page) == "The 12 euro price rose.\nOthers did it."
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("a.example.org", "/es/x", "allow"), ("com", "/de/", "block"), (None, "/", "block")]
 URLS = [None, "", "no scheme", "http://", "HTTP://Example.ORG/es/1?q#f", "x://a.example.org/es/xy", "x://notexample.org/es/", "x://b.com/de/", "x://com/de",
         "x://b.com?/de/", "x://example.org", "x://example.org:80/es/", "a://b://c.org/", "x://É.ORG/\n/es/"]
