@@ -103,14 +103,15 @@ def duplicate_key_counts(df: DataFrame, key: str = "case_id") -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias("dupe_count")).where(F.col("dupe_count") > 1)
 
 
-def duplicate_rows(df: DataFrame, key: str = "case_id") -> DataFrame:
+def duplicate_rows(df: DataFrame, key: str = "case_id", repeated: DataFrame | None = None) -> DataFrame:
     """Every row whose key occurs at least twice (null keys equal), first occurrence included.
 
     The repeated keys are found by a partial aggregate and matched back with a
     null-safe semi join, instead of a window that would gather a hot key's rows
-    in one task.
+    in one task. Where they are given as a stored table, ``repeated``, adaptive
+    execution can split the rows of a hot key as well.
     """
-    dup_keys = duplicate_key_counts(df, key).select(F.col(key).alias("_k"))
+    dup_keys = (duplicate_key_counts(df, key) if repeated is None else repeated).select(F.col(key).alias("_k"))
     return df.join(dup_keys, df[key].eqNullSafe(dup_keys["_k"]), "left_semi")
 
 
@@ -289,9 +290,18 @@ def validation_suite(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jur
     return out
 
 
+def rows_with_missing_values(df: DataFrame, key: str) -> DataFrame:
+    """Key, place in the feed and names of the missing fields of every row that lacks any."""
+    fields = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in df.columns]))
+    return df.select(key, "record_seq", fields.alias("missing_fields")).where(F.size("missing_fields") > 0)
+
+
 def validation_details(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame) -> dict[str, DataFrame]:
     """Lazy detail rows behind the failed checks, one frame per check."""
     return {
+        "missing_case_values": rows_with_missing_values(cases, "case_id"),
+        "missing_lab_values": rows_with_missing_values(labs, "lab_id"),
+        "missing_contact_values": rows_with_missing_values(contacts, "contact_id"),
         "duplicate_case_rows": duplicate_rows(cases, "case_id"),
         "duplicate_lab_rows": duplicate_rows(labs, "lab_id"),
         "duplicate_contact_rows": duplicate_rows(contacts, "contact_id"),

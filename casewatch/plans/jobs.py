@@ -19,6 +19,7 @@ from casewatch.operators import (
     approximate,
     chains,
     cleaning,
+    courses,
     dashboards,
     enrich,
     history,
@@ -341,7 +342,9 @@ def completeness_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_rows(_raw(spark, data_dir, "case_reports"), "case_id")
+    cases = _raw(spark, data_dir, "case_reports")
+    repeated = stored(quality.duplicate_key_counts(cases, "case_id"), job_dir(spark, "duplicate-rows"), "repeated")
+    return quality.duplicate_rows(cases, "case_id", repeated)
 
 
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,6 +479,16 @@ def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("file_name", "column_name", "position", "row_count", (F.col("row_count") - F.col("missing_count")).alias("filled_count"))
 
 
+def time_to_close_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each disease's investigations still open after each number of days, open ones included."""
+    return courses.time_to_close_survival(_cases(spark, data_dir))
+
+
+def outbreak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each outbreak episode began and ended, and how large and severe it was."""
+    return courses.outbreak_episodes(_cases(spark, data_dir))
+
+
 def write_cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned cases written once under the shared folder and read back, for
     jobs that read them many times (model fitting iterates over them)."""

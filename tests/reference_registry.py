@@ -3,6 +3,7 @@
 from casewatch.operators import (
     chains_sql,
     cleaning_sql,
+    courses_sql,
     dashboards_sql,
     enrich_sql,
     history_sql,
@@ -55,6 +56,8 @@ REFERENCE_SQL = {
     "outbreak_alerts": outbreak_sql.OUTBREAK_ALERTS_SQL,
     "outbreak_clusters": outbreak_sql.OUTBREAK_CLUSTERS_SQL,
     "rolling_alerts": outbreak_sql.ROLLING_ALERTS_SQL,
+    "time_to_close_survival": courses_sql.TIME_TO_CLOSE_SURVIVAL_SQL,
+    "outbreak_episodes": courses_sql.OUTBREAK_EPISODES_SQL,
     "frequency_table": statistics_sql.FREQUENCY_TABLE_SQL,
     "frequency_with_missing": statistics_sql.FREQUENCY_WITH_MISSING_SQL,
     "crosstab": statistics_sql.CROSSTAB_SQL,
