@@ -21,9 +21,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The split pattern that belongs to the rank files.
@@ -32,6 +33,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 KEPT = 500_000  # pieces of text whose ids a worker remembers
 LONG = 64  # characters from which a piece of text is not remembered
 GROUP = 1 << 20  # characters of text encoded at a time
+SOME = 500  # documents whose ids are passed on together
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -185,6 +187,27 @@ def token_ids(text: Column, model) -> Column:
     return encoded(text)
 
 
+def encode_documents(docs: DataFrame, model) -> DataFrame:
+    """``(doc_id, n_tokens, token_ids)`` for every row of ``docs``; a null or empty text has no ids.
+
+    Ids leave the worker a few documents at a time, so that a task never holds
+    those of a whole record batch.
+    """
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, SOME):
+                ids = list(codec.encode(batch.column(1).slice(at, SOME).to_pylist()))
+                sizes = np.array([len(i) // 4 for i in ids], np.int64)
+                flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), flat)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, SOME), pa.array(sizes), lists], ["doc_id", "n_tokens", "token_ids"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, n_tokens long, token_ids array<int>")
+
+
 def round_trip(text: Column, model) -> Column:
     """Encode and decode a text column: number of ids, and SHA-256 of the ids and of the decoded bytes."""
 

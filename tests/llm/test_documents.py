@@ -79,6 +79,7 @@ def test_ids_are_those_of_the_rank_file_and_decode_to_the_text(docs, texts, spar
     plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     model = bpe.shared_model(spark)
     found = {r.doc_id: list(r.ids) for r in docs.select("doc_id", bpe.token_ids(F.col("text"), model).alias("ids")).collect()}
+    assert {r.doc_id: (r.n_tokens, r.token_ids) for r in bpe.encode_documents(docs, model).collect()} == {i: (len(t), t) for i, t in found.items()}
     assert found == {i: plain.encode_ordinary(t or "") for i, t in texts.items()}
     codec = bpe.Codec(model.value)
     odd = ["\x00 \t\n  a", "<|endoftext|>", "👩‍👩‍👧 \u00a0 \u3000x", "don't  stop\r\n\r\n", " " * 50]
