@@ -48,8 +48,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn the remaining texts into token ids, one row for each document; a null or empty text has none."""
-    ids = docs.select("doc_id", bpe.token_ids(F.col("text"), bpe.shared_model(spark)).alias("token_ids"))
-    return ids.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return bpe.encode_documents(docs, bpe.shared_model(spark))
 
 
 STAGES = [
