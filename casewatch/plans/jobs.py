@@ -30,7 +30,10 @@ from casewatch.operators import (
     nowcast,
     outbreak,
     quality,
+    release,
     reporting,
+    reproduction,
+    scan,
     statistics,
     tracing,
 )
@@ -544,3 +547,25 @@ def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     links = _raw(spark, data_dir, "contact_case_links")
     folder = job_dir(spark, "transmission-chains")
     return chains.transmission_chains(_cases(spark, data_dir), _contacts(spark, data_dir), links, folder)
+
+
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each case infects, per disease and week."""
+    cases = _cases(spark, data_dir)
+    links = chains.infection_links(cases, _contacts(spark, data_dir), _raw(spark, data_dir, "contact_case_links"))
+    intervals = stored(reproduction.serial_intervals(cases, links), job_dir(spark, "reproduction-number"), "intervals")
+    return reproduction.reproduction_number(cases, intervals)
+
+
+def outbreak_space_time_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jurisdictions and regions with more cases of a disease in some weeks than chance explains."""
+    counts = scan.space_time_counts(_cases(spark, data_dir), _jurisdictions(spark, data_dir))
+    return scan.space_time_clusters(stored(counts, job_dir(spark, "space-time-clusters"), "counts"))
+
+
+def public_use_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish cases with as many details as keep every group of alike cases large enough."""
+    out = new_version(spark, "public_use_release", data_dir)
+    released = stored(release.public_use_release(_cases(spark, data_dir), job_dir(spark, "public-use-release")), out, "public_use_cases")
+    publish(spark, out)
+    return released

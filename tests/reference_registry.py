@@ -13,6 +13,7 @@ from casewatch.operators import (
     outbreak_sql,
     quality_sql,
     reporting_sql,
+    reproduction_sql,
     statistics_sql,
     tracing_sql,
 )
@@ -57,6 +58,7 @@ REFERENCE_SQL = {
     "outbreak_clusters": outbreak_sql.OUTBREAK_CLUSTERS_SQL,
     "rolling_alerts": outbreak_sql.ROLLING_ALERTS_SQL,
     "time_to_close_survival": courses_sql.TIME_TO_CLOSE_SURVIVAL_SQL,
+    "reproduction_number": reproduction_sql.REPRODUCTION_NUMBER_SQL,
     "outbreak_episodes": courses_sql.OUTBREAK_EPISODES_SQL,
     "frequency_table": statistics_sql.FREQUENCY_TABLE_SQL,
     "frequency_with_missing": statistics_sql.FREQUENCY_WITH_MISSING_SQL,
