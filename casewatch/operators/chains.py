@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.graph import connected_components
@@ -27,16 +27,20 @@ def infection_links(cases: DataFrame, contacts: DataFrame, contact_links: DataFr
 def generations(links: DataFrame, folder: str) -> DataFrame:
     """``(case_id, generation)``: the fewest links from a case that no link leads to.
 
-    Cases that none of those reaches have no row. Each generation is written
-    and found from the one before; their number is that of the longest way of infection.
+    Cases that none of those reaches have no row. Each generation is found from
+    the one before, among the links to cases not reached yet, so every round
+    reads less than the last; their number is that of the longest way of infection.
     """
-    origins = links.select(F.col("a").alias("case_id")).distinct().join(links.select(F.col("b").alias("case_id")), "case_id", "left_anti")
-    found = [stored(origins.withColumn("generation", F.lit(0)), folder, "generation-0")]
-    while found[-1].take(1):
-        led_to = links.join(found[-1].select(F.col("case_id").alias("a")), "a").select(F.col("b").alias("case_id")).distinct()
-        known = reduce(DataFrame.unionByName, found).select("case_id")
-        new = led_to.join(known, "case_id", "left_anti").withColumn("generation", F.lit(len(found)))
-        found.append(stored(new, folder, f"generation-{len(found)}"))
+    last = links.select(F.col("a").alias("case_id")).distinct().join(links.select(F.col("b").alias("case_id")), "case_id", "left_anti")
+    last = stored(last, folder, "generation-0")
+    found = [last.withColumn("generation", F.lit(0))]
+    while last.take(1):
+        reached = F.max(F.col("hit").isNotNull()).over(Window.partitionBy("b")).alias("reached")
+        tried = links.join(last.select(F.col("case_id").alias("a"), F.lit(1).alias("hit")), "a", "left").select("a", "b", reached)
+        tried = stored(tried, folder, f"generation-{len(found)}")
+        last = tried.where("reached").select(F.col("b").alias("case_id")).distinct()
+        links = tried.where("not reached").select("a", "b")
+        found.append(last.withColumn("generation", F.lit(len(found))))
     return reduce(DataFrame.unionByName, found)
 
 
