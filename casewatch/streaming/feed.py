@@ -82,9 +82,13 @@ class KeyedTable:
         touched = [r[0] for r in rows.select(self._bucket()).distinct().collect()]  # at most one for each bucket
         return stored.where(F.col(BUCKET_COL).isin(touched)).select(*self.schema.fieldNames())
 
-    def insert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows whose key is new; return them (read back from storage). ``rows`` has each key once."""
-        seen = self.beside(rows, batch_id).select(F.col(self.key).alias("_seen"))
+    def insert(self, rows: DataFrame, batch_id: int, among: DataFrame | None = None) -> DataFrame:
+        """Store the rows whose key is new; return them (read back from storage). ``rows`` has each key once.
+
+        ``among`` is a table with at least the keys of ``rows`` that costs less to read, such as what they were
+        made from: it tells the buckets, so that ``rows`` is computed only once.
+        """
+        seen = self.beside(rows if among is None else among, batch_id).select(F.col(self.key).alias("_seen"))
         fresh = rows.select(*self.schema.fieldNames()).join(seen, rows[self.key].eqNullSafe(seen["_seen"]), "left_anti")
         dealt = fresh.withColumn(BUCKET_COL, self._bucket()).repartition(BUCKET_COL)
         write_batch_partition(dealt, self.path, batch_id, [BUCKET_COL])
@@ -106,7 +110,7 @@ class FirstReportLog(KeyedTable):
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's rows with the smallest ``record_seq`` of keys not seen before; return them."""
-        return self.insert(first_per_key(batch.select(*self.schema.fieldNames()), self.key), batch_id)
+        return self.insert(first_per_key(batch.select(*self.schema.fieldNames()), self.key), batch_id, batch)
 
 
 class DeltaLog:
