@@ -4,7 +4,8 @@ Each extract is read with the table's declared schema (the header must
 match it by name: ``enforceSchema=False`` makes Spark check the header and
 fail on a mismatch), with the empty field read as null. Two audit columns
 are added: ``_load_timestamp`` (the load time) and ``_source_file`` (the
-base name of the file each row came from, from the file-source metadata).
+base name of the extract each row came from). Large extracts may come as a
+folder of part files, each with the header, under the extract's name.
 A missing extract is skipped with a warning; an extract without rows fails.
 Files without embedded newlines stay splittable, so a large extract is read
 by many tasks; ``multi_line=True`` handles quoted newlines at the cost of
@@ -90,7 +91,7 @@ def land_raw_files(
     for table, (file_name, feed) in extracts.items():
         path = join(csv_dir, file_name)
         try:
-            landed = load_csv(spark, path, TABLE_SCHEMAS[feed])
+            landed = load_csv(spark, path, TABLE_SCHEMAS[feed]).withColumn("_source_file", F.lit(file_name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 log.warning("extract %s is missing; %s not landed", path, table)
