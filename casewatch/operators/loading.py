@@ -9,32 +9,31 @@ loaded row of a key is the earliest row that passes the row rules; every
 other row of the key is rejected, as a duplicate when it comes after the
 loaded one and for its own broken rule otherwise.
 
-The per-key decision is an aggregate (the smallest passing ``record_seq``),
-joined back to the rows; identical copies of the loaded row are collapsed and
-counted by a partial aggregate on (key, record_seq), so no window gathers a
-hot key's rows in one task.
+The per-key decision is an aggregate (the smallest passing ``record_seq``) over
+the keys alone, joined back to the rows: the only step that moves whole rows.
+Where several rows of a key pass, identical copies of the loaded row are
+collapsed and counted by a partial aggregate on (key, record_seq), so no window
+gathers a hot key's rows in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators.quality import CHECK_RULES, NOT_NULL_RULES, SCORE_RANGE, check_failed
 
 RULE_COL = "_rejected_rule"
+SEVERAL_COL = "_several_pass"
 
 
-def first_broken_rule(df: DataFrame, table: str, extra: Sequence[tuple[str, Column]] = ()) -> Column:
+def first_broken_rule(df: DataFrame, table: str) -> Column:
     """Name of the first required-field or check rule a row breaks (null if none)."""
     rules: list[tuple[str, Column]] = [(f"not_null:{c}", F.col(c).isNull()) for c in NOT_NULL_RULES.get(table, ())]
     checks = list(CHECK_RULES.get(table, ()))
     if table == "case_reports":
         checks.append(("completeness_score", SCORE_RANGE))
     rules += [(f"check:{c}", check_failed(c, rule)) for c, rule in checks]
-    rules += list(extra)
     out = None
     for name, cond in rules:  # one flat CASE: the first matching branch wins
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
@@ -44,30 +43,25 @@ def first_broken_rule(df: DataFrame, table: str, extra: Sequence[tuple[str, Colu
 def classify(df: DataFrame, table: str, key: str, loaded_parents: DataFrame | None = None, order: str = "record_seq") -> DataFrame:
     """``df`` with ``_rejected_rule``: the first rule that a row breaks, null for the row that loads and its copies.
 
-    ``loaded_parents``: loaded case ids (column ``case_id``, no repeats) that a
-    child's ``case_id`` must match. Write the result before
-    :func:`split_classified` reads it three times.
+    ``_several_pass`` tells whether more than one row of the key passes, so
+    that there can be copies. ``loaded_parents``: loaded case ids (column
+    ``case_id``, no repeats) that a child's ``case_id`` must match. Rows that
+    are equal in ``order`` are copies. Write the result before
+    :func:`split_classified` reads it.
     """
-    cols = df.columns
-    rows = df
-    extra: list[tuple[str, Column]] = []
+    rule = first_broken_rule(df, table)
+    passing = df.where(F.col(key).isNotNull() & rule.isNull())
     if loaded_parents is not None:
         parents = loaded_parents.select(F.col("case_id").alias("_parent"))
-        rows = rows.join(parents, rows["case_id"] == parents["_parent"], "left")
-        extra.append(("foreign_key:case_id", F.col("_parent").isNull()))
-    rows = rows.withColumn("_rule", first_broken_rule(df, table, extra))
-    passing = rows.where(F.col(key).isNotNull() & F.col("_rule").isNull())
-    first_seq = passing.groupBy(key).agg(F.min(order).alias("_first_seq"))
-    marked = rows.join(first_seq, on=key, how="left")
+        passing = passing.select(key, order, "case_id").join(parents, F.col("case_id") == F.col("_parent"), "left_semi")
+    first = passing.groupBy(key).agg(F.min(order).alias("_first_seq"), (F.count("*") > 1).alias(SEVERAL_COL))
+    marked = df.withColumn("_rule", rule).join(first, on=key, how="left")
     is_candidate = F.coalesce(F.col("_rule").isNull() & (F.col(order) == F.col("_first_seq")), F.lit(False))
     duplicate = F.col(key).isNull() | (F.col("_first_seq").isNotNull() & (F.col(order) > F.col("_first_seq")))
-    return marked.select(
-        *cols,
-        F.when(is_candidate, F.lit(None).cast("string"))
-        .when(duplicate, F.lit("primary_key"))
-        .otherwise(F.col("_rule"))
-        .alias(RULE_COL),
-    )
+    # A row that breaks no rule of its own and stands before the first passing row can only lack its parent.
+    own = F.col("_rule") if loaded_parents is None else F.coalesce("_rule", F.lit("foreign_key:case_id"))
+    verdict = F.when(is_candidate, F.lit(None).cast("string")).when(duplicate, F.lit("primary_key")).otherwise(own)
+    return marked.select(*df.columns, verdict.alias(RULE_COL), F.coalesce(SEVERAL_COL, F.lit(False)).alias(SEVERAL_COL))
 
 
 def split_classified(classified: DataFrame, key: str, order: str = "record_seq") -> tuple[DataFrame, DataFrame]:
@@ -75,20 +69,22 @@ def split_classified(classified: DataFrame, key: str, order: str = "record_seq")
 
     Untagged rows are the loaded row of their key and its identical copies
     (same key and ``record_seq``): one copy loads, the others are duplicates.
-    Copies are counted by a partial aggregate on (key, record_seq).
+    Copies are counted by a partial aggregate on (key, record_seq), for keys
+    with several passing rows only.
     """
-    cols = [c for c in classified.columns if c != RULE_COL]
+    cols = [c for c in classified.columns if c not in (RULE_COL, SEVERAL_COL)]
     others = [c for c in cols if c not in (key, order)]
+    untagged = classified.where(F.col(RULE_COL).isNull())
     copies = (
-        classified.where(F.col(RULE_COL).isNull())
+        untagged.where(SEVERAL_COL)
         .groupBy(key, order)
         .agg(F.count("*").alias("_copies"), *[F.any_value(c).alias(c) for c in others])
     )
-    loaded = copies.select(*cols)
+    loaded = untagged.where(~F.col(SEVERAL_COL)).select(*cols).unionByName(copies.select(*cols))
     extra_copies = copies.where(F.col("_copies") > 1).select(
         *cols, F.explode(F.array_repeat(F.lit("primary_key"), (F.col("_copies") - 1).cast("int"))).alias(RULE_COL)
     )
-    rejected = classified.where(F.col(RULE_COL).isNotNull())
+    rejected = classified.where(F.col(RULE_COL).isNotNull()).drop(SEVERAL_COL)
     return loaded, rejected.unionByName(extra_copies)
 
 

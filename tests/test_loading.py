@@ -48,3 +48,9 @@ def test_details_keep_rows_with_any_invalid_code(spark):
     df = R.cases(spark, [{**CASE, "case_id": "A"}, {**CASE, "case_id": "B", "investigation_status": "Pending"}])
     details = quality.validation_details(df, R.labs(spark, []), R.contacts(spark, []), R.jurisdictions(spark, []))
     assert [(r.case_id, r.record_seq) for r in details["invalid_code_rows"].collect()] == [("B", 2)]
+
+
+def test_only_keys_with_several_passing_rows_are_searched_for_copies(spark):
+    df = R.cases(spark, [{**CASE, "case_id": "A"}, {**CASE, "case_id": "B"}, {**CASE, "case_id": "B"}])
+    marked = loading.classify(df, "case_reports", "case_id")
+    assert {(r.case_id, r[loading.SEVERAL_COL]) for r in marked.collect()} == {("A", False), ("B", True)}
