@@ -24,7 +24,7 @@ class CaseMerge:
         self.table = KeyedTable(target, clean_cases(spark.createDataFrame([], CASE_REPORTS)).schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.insert(clean_cases(batch), batch_id)
+        self.table.insert(clean_cases(batch), batch_id, batch)
 
 
 def merge_case_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
