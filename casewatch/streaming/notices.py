@@ -49,10 +49,11 @@ class NoticeMatch:
         reports = reports.where("case_id is not null")
         tests = self.tests.append(batch.where("test is not null").select("test.*"), batch_id)
         positives = tests.where("result = 'Positive' and case_id is not null")
-        positives = self.positives.insert(first_per_key(positives, "case_id"), batch_id)
+        positives = self.positives.insert(first_per_key(positives, "case_id"), batch_id, positives)
         # New on both sides, new reports of cases tested before, new tests of cases reported before.
         known = _notices(reports, positives.unionByName(self.positives.beside(reports, batch_id)))
-        self.notices.insert(known.unionByName(_notices(self.reports.beside(positives, batch_id), positives)), batch_id)
+        found = known.unionByName(_notices(self.reports.beside(positives, batch_id), positives))
+        self.notices.insert(found, batch_id, reports.select("case_id").unionByName(positives.select("case_id")))
 
 
 def stream_positive_case_notices(spark: SparkSession, cases: DataFrame, labs: DataFrame, out_dir: str) -> DataFrame:
