@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,11 @@ def test_an_earlier_version_can_be_read_after_a_rerun(spark):
         workspace.publish(spark, out)
         assert workspace.current_version(spark, "test", "here") == out
     assert [r.count() for r in results] == [3, 5]
+
+
+def test_records_of_one_line_are_passed_on_in_bulk():
+    lines = ["id,note", "1,a", '2,"b', 'c"', "3,d\r"]
+    batch = pa.RecordBatch.from_pydict({"value": lines, "file": ["f"] * 5, "start": [0] * 5, "odd": [False] * 5})
+    bulk, rest = (b.to_pylist() for b in csv_files._pieces(iter([batch])))
+    assert [(r["file"], r["text"]) for r in bulk] == [(None, "1,a"), (None, "3,d")]
+    assert [(r["file"], r["first"], r["text"]) for r in rest] == [("f", True, "id,note"), ("f", False, '2,"b\nc"')]
