@@ -45,6 +45,8 @@ COMPLETENESS_FIELDS = (
     "disease_code", "report_date", "onset_date", "age_years",
     "sex", "hospitalized", "investigation_status", "close_date",
 )
+# classes that keys are dealt into to look up repeated ones
+KEY_CLASSES = 1 << 23
 # columns that identify or time a delivery rather than describe the case
 CASE_IDENTITY_COLS = ("case_id", "received_at", "record_seq")
 
@@ -59,6 +61,29 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: str = ORDER_CO
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def key_class(key: str | Column) -> Column:
+    """One of a bounded number of classes; equal keys (null is one key) are in the same."""
+    return F.pmod(F.hash(key), F.lit(KEY_CLASSES))
+
+
+def rows_near_repeated_keys(df: DataFrame, key: str, repeated: DataFrame, how: str = "left_semi") -> DataFrame:
+    """All rows whose key is in ``repeated`` and a few others, found without moving any row.
+
+    Tasks hold the classes of the repeated keys, at most ``KEY_CLASSES`` numbers.
+    With ``how="left_anti"`` the other rows, whose keys are surely not repeated.
+    """
+    classes = repeated.select(key_class(key).alias("_class")).distinct()
+    return df.join(F.broadcast(classes), key_class(df[key]) == classes["_class"], how)
+
+
+def first_per_known_key(df: DataFrame, key: str, repeated: DataFrame | None) -> DataFrame:
+    """:func:`first_per_key` of a table whose repeated keys are stored already: only rows that may share a key move."""
+    if repeated is None:
+        return first_per_key(df, key)
+    alone = rows_near_repeated_keys(df, key, repeated, "left_anti")
+    return alone.unionByName(first_per_key(rows_near_repeated_keys(df, key, repeated), key))
+
+
 def remove_duplicates(df: DataFrame, key: str = "case_id", order: str = ORDER_COL) -> DataFrame:
     """Keep the first report of each key, in feed order."""
     return first_per_key(df, key, order)
@@ -148,12 +173,13 @@ def quality_flags(df: DataFrame, flag_col: str = "_dq_flags") -> DataFrame:
     return df.withColumn(flag_col, F.concat_ws("|", *parts))
 
 
-def clean_cases(cases: DataFrame) -> DataFrame:
+def clean_cases(cases: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """First report per case, typed dates, repaired codes, age group, ISO week, flags.
 
-    ``case_status`` is not repaired. One shuffle (the deduplication).
+    ``case_status`` is not repaired. One shuffle (the deduplication); where the
+    repeated case ids are given as a stored table, ``repeated``, only of their rows.
     """
-    return tidy_case_rows(first_per_key(cases, "case_id"))
+    return tidy_case_rows(first_per_known_key(cases, "case_id", repeated))
 
 
 def tidy_case_rows(reports: DataFrame) -> DataFrame:
@@ -167,16 +193,16 @@ def tidy_case_rows(reports: DataFrame) -> DataFrame:
     return quality_flags(out)
 
 
-def clean_lab_results(labs: DataFrame) -> DataFrame:
+def clean_lab_results(labs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """First message per test, typed dates, results outside the set become Indeterminate."""
-    out = first_per_key(labs, "lab_id")
+    out = first_per_known_key(labs, "lab_id", repeated)
     out = standardize_dates(out, LAB_DATE_COLS)
     return standardize_codes(out, "result", LAB_RESULT_CODES, "Indeterminate")
 
 
-def clean_contacts(contacts: DataFrame) -> DataFrame:
+def clean_contacts(contacts: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """First message per contact, typed date, outcomes outside the set become Unknown."""
-    out = first_per_key(contacts, "contact_id")
+    out = first_per_known_key(contacts, "contact_id", repeated)
     out = standardize_dates(out, CONTACT_DATE_COLS)
     return standardize_codes(out, "became_case", BECAME_CASE_CODES, "Unknown")
 

@@ -25,7 +25,7 @@ from casewatch.functions.codes import (
 )
 from casewatch.functions.dates import parse_date
 from casewatch.functions.rates import flag, pct
-from casewatch.operators.cleaning import first_per_key
+from casewatch.operators.cleaning import first_per_key, rows_near_repeated_keys
 
 STATUS_ALERT = "ALERT — >20% missing"
 STATUS_WARNING = "WARNING — >10% missing"
@@ -108,10 +108,12 @@ def duplicate_rows(df: DataFrame, key: str = "case_id", repeated: DataFrame | No
 
     The repeated keys are found by a partial aggregate and matched back with a
     null-safe semi join, instead of a window that would gather a hot key's rows
-    in one task. Where they are given as a stored table, ``repeated``, adaptive
-    execution can split the rows of a hot key as well.
+    in one task. Where they are given as a stored table, ``repeated``, only rows
+    that may have such a key move, and adaptive execution can split a hot key.
     """
     dup_keys = (duplicate_key_counts(df, key) if repeated is None else repeated).select(F.col(key).alias("_k"))
+    if repeated is not None:
+        df = rows_near_repeated_keys(df, key, repeated)
     return df.join(dup_keys, df[key].eqNullSafe(dup_keys["_k"]), "left_semi")
 
 
@@ -253,23 +255,32 @@ def _row_rules(df: DataFrame, table: str, code_rules, date_rule=None, conditiona
     return _check_rows(df.agg(*aggs), table, checks)
 
 
-def duplicate_key_rows(df: DataFrame, table: str, key: str) -> DataFrame:
+def duplicate_key_rows(df: DataFrame, table: str, key: str, repeated: DataFrame | None = None) -> DataFrame:
     """Number of rows whose key occurs twice or more (null keys equal)."""
-    per_key = df.groupBy(key).agg(F.count("*").alias("_n"))
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0).cast("bigint")).alias("_d")).select(
+    per_key = duplicate_key_counts(df, key) if repeated is None else repeated
+    return per_key.agg(F.coalesce(F.sum("dupe_count"), F.lit(0).cast("bigint")).alias("_d")).select(
         F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check_name"), F.lit(key).alias("field"),
         F.col("_d").alias("violations"),
     )
 
 
-def _orphan_count(child, table, key, parent, parent_key) -> DataFrame:
-    return orphans(child, key, parent, parent_key).agg(F.count("*").alias("violations")).select(
+def _orphan_count(child, table, key, parent, parent_key, found=None) -> DataFrame:
+    lost = orphans(child, key, parent, parent_key) if found is None else found.where(F.col("child_table") == table)
+    return lost.agg(F.count("*").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("orphan").alias("check_name"), F.lit(key).alias("field"), "violations"
     )
 
 
-def validation_suite(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """Every raw-data check as one count per (table, check, field), zeros included."""
+def validation_suite(
+    cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame,
+    repeated: Mapping[str, DataFrame] | None = None, orphaned: DataFrame | None = None,
+) -> DataFrame:
+    """Every raw-data check as one count per (table, check, field), zeros included.
+
+    Where the tables' :func:`duplicate_key_counts` and the :func:`orphan_rows`
+    are stored already, they are counted instead of being searched for again.
+    """
+    known = repeated or {}
     parts = [
         _row_rules(cases, "case_reports", CASE_CODE_RULES, ("onset_date", onset_after_report()), conditional=True),
         _row_rules(
@@ -277,12 +288,12 @@ def validation_suite(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jur
             ("collection_date", parse_date("collection_date") > parse_date("result_date")),
         ),
         _row_rules(contacts, "contacts", ()),
-        duplicate_key_rows(cases, "case_reports", "case_id"),
-        duplicate_key_rows(labs, "lab_results", "lab_id"),
-        duplicate_key_rows(contacts, "contacts", "contact_id"),
-        _orphan_count(labs, "lab_results", "case_id", cases, "case_id"),
-        _orphan_count(contacts, "contacts", "case_id", cases, "case_id"),
-        _orphan_count(cases, "case_reports", "jurisdiction_id", jurisdictions, "jurisdiction_id"),
+        duplicate_key_rows(cases, "case_reports", "case_id", known.get("case_reports")),
+        duplicate_key_rows(labs, "lab_results", "lab_id", known.get("lab_results")),
+        duplicate_key_rows(contacts, "contacts", "contact_id", known.get("contacts")),
+        _orphan_count(labs, "lab_results", "case_id", cases, "case_id", orphaned),
+        _orphan_count(contacts, "contacts", "case_id", cases, "case_id", orphaned),
+        _orphan_count(cases, "case_reports", "jurisdiction_id", jurisdictions, "jurisdiction_id", orphaned),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -296,15 +307,19 @@ def rows_with_missing_values(df: DataFrame, key: str) -> DataFrame:
     return df.select(key, "record_seq", fields.alias("missing_fields")).where(F.size("missing_fields") > 0)
 
 
-def validation_details(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame) -> dict[str, DataFrame]:
-    """Lazy detail rows behind the failed checks, one frame per check."""
+def validation_details(
+    cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame,
+    repeated: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Lazy detail rows behind the failed checks, one frame per check; ``repeated`` as in :func:`validation_suite`."""
+    known = repeated or {}
     return {
         "missing_case_values": rows_with_missing_values(cases, "case_id"),
         "missing_lab_values": rows_with_missing_values(labs, "lab_id"),
         "missing_contact_values": rows_with_missing_values(contacts, "contact_id"),
-        "duplicate_case_rows": duplicate_rows(cases, "case_id"),
-        "duplicate_lab_rows": duplicate_rows(labs, "lab_id"),
-        "duplicate_contact_rows": duplicate_rows(contacts, "contact_id"),
+        "duplicate_case_rows": duplicate_rows(cases, "case_id", known.get("case_reports")),
+        "duplicate_lab_rows": duplicate_rows(labs, "lab_id", known.get("lab_results")),
+        "duplicate_contact_rows": duplicate_rows(contacts, "contact_id", known.get("contacts")),
         "orphan_rows": orphan_rows(cases, labs, contacts, jurisdictions),
         "invalid_code_rows": invalid_code_rows(cases, CASE_CODE_RULES, ("case_id", "record_seq")),
         "invalid_lab_results": labs.where(invalid("result", LAB_RESULT_CODES)),

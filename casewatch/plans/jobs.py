@@ -391,23 +391,30 @@ def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every raw-data check; the detail rows of failed checks and the
     missingness and duplicate tables are written under the job's output folder."""
     t = load_tables(spark, data_dir)
-    args = (t["case_reports"], t["lab_results"], t["contacts"], t["jurisdictions"])
     out = new_version(spark, "validation_suite", data_dir)
-    counts_path = join(out, "validation_counts")
-    quality.validation_suite(*args).write.mode("overwrite").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    write_validation_details(spark, t, out)
+    counts = write_validation(spark, t, repeated_keys(spark, t), out, "validation_counts")
     publish(spark, out)
     return counts
 
 
-def write_validation_details(spark: SparkSession, tables: dict, out: str) -> None:
-    """Write missingness, duplicate and every check's detail rows under ``out``."""
+def repeated_keys(spark: SparkSession, tables: dict) -> dict[str, DataFrame]:
+    """The repeated keys of each feed with their number of rows, stored, for steps that each need them."""
+    work = job_dir(spark, "repeated-keys")
+    keys = {"case_reports": "case_id", "lab_results": "lab_id", "contacts": "contact_id"}
+    return {name: stored(quality.duplicate_key_counts(tables[name], key), work, name) for name, key in keys.items()}
+
+
+def write_validation(spark: SparkSession, tables: dict, repeated: dict[str, DataFrame], out: str, counts: str) -> DataFrame:
+    """Write missingness, duplicate and every check's detail rows under ``out``, then
+    the counts of all checks as table ``counts``; return the counts."""
     args = (tables["case_reports"], tables["lab_results"], tables["contacts"], tables["jurisdictions"])
     facts = {n: tables[n] for n in ("case_reports", "lab_results", "contacts")}
+    details = quality.validation_details(*args, repeated)
+    orphaned = stored(details.pop("orphan_rows"), join(out, "details"), "orphan_rows")
     outputs = {join(out, "missingness_report"): quality.missingness_report(facts).coalesce(1)}
-    outputs |= {join(out, "details", name): df for name, df in quality.validation_details(*args).items()}
+    outputs |= {join(out, "details", name): df for name, df in details.items()}
     write_tables(outputs)
+    return write_and_read(spark, quality.validation_suite(*args, repeated, orphaned), join(out, counts))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators import cleaning, enrich, loading, metrics, quality, reporting, tracing
-from casewatch.plans.jobs import write_validation_details
+from casewatch.plans.jobs import repeated_keys, write_validation
 from casewatch.schema import CASE_REPORTS
 from casewatch.sources.sinks import export_summary, write_and_read, write_table, write_tables
 from casewatch.sources.tables import load_tables, table_path
@@ -33,21 +33,22 @@ def surveillance_run(spark: SparkSession, data_dir: str, out: str | None = None)
     facts = {n: raw[n] for n in ("case_reports", "lab_results", "contacts")}
 
     # validation of the raw feeds: counts, missingness and the detail rows
-    checks = write_and_read(
-        spark,
-        quality.validation_suite(raw["case_reports"], raw["lab_results"], raw["contacts"], raw["jurisdictions"]),
-        join(out, "validation", "validation_suite"),
-    )
-    write_validation_details(spark, raw, join(out, "validation"))
+    repeated = repeated_keys(spark, raw)
+    checks = write_validation(spark, raw, repeated, join(out, "validation"), "validation_suite")
     failed = checks.where(F.col("violations") > 0).count()
     log.info("validation: %d checks with violations (reported, not fatal)", failed)
 
     # cleaned tables, written once and read back by every later step
-    cases = write_and_read(spark, cleaning.clean_cases(raw["case_reports"]), join(out, "processed", "cases_clean"))
+    cases = write_and_read(
+        spark, cleaning.clean_cases(raw["case_reports"]), join(out, "processed", "cases_clean")
+    )
     labs = write_and_read(
-        spark, cleaning.clean_lab_results(raw["lab_results"]), join(out, "processed", "lab_results_clean")
+        spark, cleaning.clean_lab_results(raw["lab_results"]),
+        join(out, "processed", "lab_results_clean"),
+    )
+    contacts = write_and_read(
+        spark, cleaning.clean_contacts(raw["contacts"]), join(out, "processed", "contacts_clean")
     )
-    contacts = write_and_read(spark, cleaning.clean_contacts(raw["contacts"]), join(out, "processed", "contacts_clean"))
     analytical = write_and_read(
         spark,
         enrich.analytical_dataset(cases, labs, contacts, raw["jurisdictions"]),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import rows as R
 
-from casewatch.operators import loading, quality
+from casewatch.operators import cleaning, loading, quality
+from casewatch.plans import jobs
 
 CASE = {
     "disease_code": "MEA", "disease_name": "Measles", "report_source": "Unknown", "jurisdiction_id": "QV",
@@ -54,3 +55,22 @@ def test_only_keys_with_several_passing_rows_are_searched_for_copies(spark):
     df = R.cases(spark, [{**CASE, "case_id": "A"}, {**CASE, "case_id": "B"}, {**CASE, "case_id": "B"}])
     marked = loading.classify(df, "case_reports", "case_id")
     assert {(r.case_id, r[loading.SEVERAL_COL]) for r in marked.collect()} == {("A", False), ("B", True)}
+
+
+def _feeds(spark):
+    cases = R.cases(spark, [{**CASE, "case_id": k, "sex": s} for k, s in (("A", "F"), ("A", "M"), ("B", "F"), (None, "F"), (None, "M"))])
+    labs = R.labs(spark, [{**LAB, "lab_id": k, "case_id": c} for k, c in (("1", "A"), ("1", "X"), ("2", None))])
+    contacts = R.contacts(spark, [{"contact_id": k, "case_id": c} for k, c in (("1", "B"), ("2", "Y"), ("2", "A"))])
+    return {"case_reports": cases, "lab_results": labs, "contacts": contacts, "jurisdictions": R.jurisdictions(spark, [])}
+
+
+def test_validation_moves_only_rows_that_may_share_a_key(spark, tmp_path):
+    tables = _feeds(spark)
+    repeated = jobs.repeated_keys(spark, tables)
+    counts = jobs.write_validation(spark, tables, repeated, str(tmp_path), "counts")
+    plain = quality.validation_suite(*tables.values())
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, plain.collect()))
+    stored = spark.read.parquet(str(tmp_path / "details" / "duplicate_case_rows"))
+    assert sorted(r.record_seq for r in stored.collect()) == [1, 2, 4, 5]
+    near = cleaning.rows_near_repeated_keys(tables["case_reports"], "case_id", repeated["case_reports"])
+    assert sorted(r.record_seq for r in near.collect()) == [1, 2, 4, 5]
