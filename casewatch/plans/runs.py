@@ -40,14 +40,14 @@ def surveillance_run(spark: SparkSession, data_dir: str, out: str | None = None)
 
     # cleaned tables, written once and read back by every later step
     cases = write_and_read(
-        spark, cleaning.clean_cases(raw["case_reports"]), join(out, "processed", "cases_clean")
+        spark, cleaning.clean_cases(raw["case_reports"], repeated["case_reports"]), join(out, "processed", "cases_clean")
     )
     labs = write_and_read(
-        spark, cleaning.clean_lab_results(raw["lab_results"]),
+        spark, cleaning.clean_lab_results(raw["lab_results"], repeated["lab_results"]),
         join(out, "processed", "lab_results_clean"),
     )
     contacts = write_and_read(
-        spark, cleaning.clean_contacts(raw["contacts"]), join(out, "processed", "contacts_clean")
+        spark, cleaning.clean_contacts(raw["contacts"], repeated["contacts"]), join(out, "processed", "contacts_clean")
     )
     analytical = write_and_read(
         spark,

@@ -74,3 +74,12 @@ def test_validation_moves_only_rows_that_may_share_a_key(spark, tmp_path):
     assert sorted(r.record_seq for r in stored.collect()) == [1, 2, 4, 5]
     near = cleaning.rows_near_repeated_keys(tables["case_reports"], "case_id", repeated["case_reports"])
     assert sorted(r.record_seq for r in near.collect()) == [1, 2, 4, 5]
+
+
+def test_cleaning_with_known_repeats_gives_the_same_rows(spark):
+    tables = _feeds(spark)
+    repeated = jobs.repeated_keys(spark, tables)
+    for name, clean in (("case_reports", cleaning.clean_cases), ("lab_results", cleaning.clean_lab_results), ("contacts", cleaning.clean_contacts)):
+        found, plain = clean(tables[name], repeated[name]), clean(tables[name])
+        assert found.columns == plain.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
