@@ -5,9 +5,9 @@ done) lives in the query checkpoint. Work happens in ``foreachBatch``
 functions that write durable tables, partitioned by micro-batch id:
 
 * ``KeyedTable``: rows with a key, each key stored once. The table is dealt
-  into buckets by the hash of the key, and a batch compares its keys (null-safe
-  anti join on the stored key column) with the buckets that they fall into. It
-  writes new keys to its own ``_batch`` partitions. The stored table is the set
+  into buckets by the hash of the key, and a batch compares its keys (anti join
+  on the stored key column; null is one key) with the buckets that they fall
+  into. It writes new keys to its own ``_batch`` partitions. The stored table is the set
   of seen keys, so it survives restarts with the data. A batch replayed after a
   stop overwrites its own partitions and compares only with earlier ones, so it
   writes the same rows again, never twice. ``FirstReportLog`` keeps the first
@@ -16,9 +16,11 @@ functions that write durable tables, partitioned by micro-batch id:
   first reports); the current result is the sum over batches. Late reports
   simply add to the weeks or jurisdictions they belong to.
 
-Per-key work is done by Spark joins and aggregates, so a micro-batch costs
-a shuffle of its own rows plus a scan of one column of its buckets, with no
-per-key Python calls.
+Per-key work is done by Spark joins and aggregates, with no per-key Python
+calls. Finding first rows and leaving out stored keys share one shuffle and
+sort of the batch; of the store only keys move. Spark reads a batch anew with
+all its columns each time that it is used, so a job selects from the feed what
+it needs before it starts the query.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ BATCH_COL = "_batch"
 BUCKET_COL = "_bucket"
 #: Errors of reading a table that has no folder, or no file because all batches were empty.
 NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+#: Parquet options for columns with hardly a value twice: trying a dictionary for them takes a third of the writing time.
+PLAIN_COLUMNS = {f"parquet.enable.dictionary#{c}": "false" for c in ("case_id", "lab_id", "received_at", "record_seq")}
+#: So many rows nearly always fall into all buckets.
+FEW_ROWS = 1000
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: Sequence[str] = ()) -> None:
@@ -44,6 +50,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: Seque
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
+        .options(**PLAIN_COLUMNS)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*within, BATCH_COL)
         .parquet(path)
@@ -79,19 +86,29 @@ class KeyedTable:
         stored = read_batches(spark, self.path, before)
         if stored is None:
             return spark.createDataFrame([], self.schema)
-        touched = [r[0] for r in rows.select(self._bucket()).distinct().collect()]  # at most one for each bucket
-        return stored.where(F.col(BUCKET_COL).isin(touched)).select(*self.schema.fieldNames())
+        dealt = rows.select(self._bucket())
+        touched = {r[0] for r in dealt.limit(FEW_ROWS).collect()}
+        if len(touched) < self.buckets:
+            touched = {r[0] for r in dealt.distinct().collect()}  # at most one for each bucket
+        return stored.where(F.col(BUCKET_COL).isin(*touched)).select(*self.schema.fieldNames())
 
-    def insert(self, rows: DataFrame, batch_id: int, among: DataFrame | None = None) -> DataFrame:
-        """Store the rows whose key is new; return them (read back from storage). ``rows`` has each key once.
+    def unseen(self, rows: DataFrame, before: int, among: DataFrame | None = None) -> DataFrame:
+        """The rows whose key no batch earlier than ``before`` stored (null is one key).
 
         ``among`` is a table with at least the keys of ``rows`` that costs less to read, such as what they were
         made from: it tells the buckets, so that ``rows`` is computed only once.
         """
-        seen = self.beside(rows if among is None else among, batch_id).select(F.col(self.key).alias("_seen"))
-        fresh = rows.select(*self.schema.fieldNames()).join(seen, rows[self.key].eqNullSafe(seen["_seen"]), "left_anti")
-        dealt = fresh.withColumn(BUCKET_COL, self._bucket()).repartition(BUCKET_COL)
-        write_batch_partition(dealt, self.path, batch_id, [BUCKET_COL])
+        seen = self.beside(rows if among is None else among, before).select(self.key)
+        # Rows are dealt and sorted by key already where the first of each was looked for, and a merge join by plain
+        # equality uses that. It also never collects the stored keys, which compress so well that Spark takes them for few.
+        fresh = rows.select(*self.schema.fieldNames()).join(seen.hint("merge"), self.key, "left_anti")
+        return fresh if seen.where(F.col(self.key).isNull()).isEmpty() else fresh.where(F.col(self.key).isNotNull())
+
+    def insert(self, rows: DataFrame, batch_id: int, among: DataFrame | None = None) -> DataFrame:
+        """Store the :meth:`unseen` rows; return them (read back from storage). ``rows`` has each key once."""
+        dealt = self.unseen(rows, batch_id, among).select(*self.schema.fieldNames(), self._bucket().alias(BUCKET_COL))
+        # Large buckets are written by several tasks, small ones by one.
+        write_batch_partition(dealt.hint("rebalance", F.col(BUCKET_COL)), self.path, batch_id, [BUCKET_COL])
         return self.current(rows.sparkSession, batch_id)
 
     def current(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:

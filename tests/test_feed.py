@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import rows as R
 
+from casewatch.operators.cleaning import first_per_key
 from casewatch.streaming.feed import FirstReportLog
 
 
@@ -16,3 +17,14 @@ def test_empty_first_batch_then_new_and_replayed_reports(spark, tmp_path):
         assert sorted(r.record_seq for r in log.append(batch, 1).collect()) == [1, 3]
     assert log.append(batch, 2).count() == 0
     assert log.current(spark).count() == 2
+
+
+def test_a_batch_moves_once_to_find_its_new_keys(spark, tmp_path):
+    log = FirstReportLog(str(tmp_path / "first"))
+    log.append(R.cases(spark, [{"case_id": "A"}, {"case_id": None}]), 0)
+    batch = R.cases(spark, [{"case_id": "A"}, {"case_id": "B"}, {"case_id": "B"}, {"case_id": None}])
+    new = log.unseen(first_per_key(batch, "case_id"), 1, batch)
+    plan = new._jdf.queryExecution().sparkPlan().toString(), new._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan[0]
+    assert plan[1].count("Exchange hashpartitioning") == 2  # the batch and the stored keys
+    assert [(r.case_id, r.record_seq) for r in new.collect()] == [("B", 2)]
