@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casewatch.operators.cleaning import tidy_case_rows
 from casewatch.schema import CASE_REPORTS
@@ -24,6 +25,10 @@ from casewatch.streaming.feed import DeltaLog, FirstReportLog, run_available
 
 WEEK_KEYS = ("disease_name", "epi_year", "epi_week_num")
 WEEK_MEASURES = ("case_count", "hospitalized_count", "death_count")
+#: What the completeness of a first report is counted from.
+COUNTED_REPORT = StructType(
+    [CASE_REPORTS[c] for c in ("case_id", "report_date", "onset_date", "jurisdiction_id", "completeness_score", "record_seq")]
+)
 JURISDICTION_MEASURES = ("total_records", "_score_sum", "_score_n", "missing_report_date", "missing_onset_date")
 
 
@@ -73,13 +78,13 @@ def completeness_deltas(first_reports: DataFrame) -> DataFrame:
 
 def stream_jurisdiction_completeness(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     """Per-jurisdiction completeness of first reports, kept current as the feed arrives."""
-    first = FirstReportLog(join(out_dir, "first_reports"))
+    first = FirstReportLog(join(out_dir, "first_reports"), COUNTED_REPORT)
     deltas = DeltaLog(join(out_dir, "completeness_deltas"), ["jurisdiction_id"], JURISDICTION_MEASURES)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         deltas.append(completeness_deltas(first.append(batch, batch_id)), batch_id)
 
-    run_available(feed.writeStream.foreachBatch(process), join(out_dir, "_checkpoint"))
+    run_available(feed.select(*COUNTED_REPORT.fieldNames()).writeStream.foreachBatch(process), join(out_dir, "_checkpoint"))
     return deltas.current(completeness_deltas(spark.createDataFrame([], CASE_REPORTS))).select(
         "jurisdiction_id", "total_records",
         F.round(F.try_divide(F.col("_score_sum"), F.col("_score_n")), 1).alias("avg_completeness_score"),
