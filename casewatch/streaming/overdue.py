@@ -26,12 +26,22 @@ from casewatch.streaming.feed import BATCH_COL, FirstReportLog, KeyedTable, read
 
 TARGET_DAYS = 21
 VERSION = ("record_seq", "disease_name", "jurisdiction_id", "investigation_status")
-REPORT = StructType([CASE_REPORTS[c] for c in ("case_id", "report_date", "received_at", *VERSION)])
+REPORT = StructType([CASE_REPORTS[c] for c in ("case_id", "report_date", "received_at", "record_seq")])
 LATEST = "struct<" + ", ".join(f"{c}: {CASE_REPORTS[c].dataType.simpleString()}" for c in VERSION) + ">"
 WATCHED = f"case_id string, report_date date, alert_at timestamp, latest {LATEST}, decided boolean"
 ALERT = "case_id string, disease_name string, jurisdiction_id string, investigation_status string, report_date date, alert_at timestamp"
 
 
+def latest_in_time(due: DataFrame, batch: DataFrame) -> DataFrame:
+    """Give each case in ``due`` the last version in the batch that arrived by ``alert_at``, if later than its ``latest``."""
+    arrived = batch.select(F.col("case_id").alias("_case"), F.col("received_at").alias("_arrived"), F.struct(*VERSION).alias("_version"))
+    in_time = (F.col("case_id") == F.col("_case")) & (F.col("_arrived") <= F.col("alert_at"))
+    # A merge join leaves each case's rows side by side, so that they need not move again to be aggregated.
+    versions = due.hint("merge").join(arrived, in_time, "left").groupBy("case_id")
+    latest = F.greatest(F.max("latest"), F.max("_version")).alias("latest")
+    return versions.agg(F.first("report_date").alias("report_date"), F.first("alert_at").alias("alert_at"), latest).where("latest is not null")
+
+
 class OverdueWatch:
     """``foreachBatch`` function over the case feed."""
 
@@ -55,11 +65,8 @@ class OverdueWatch:
         new = new.select("case_id", day.alias("report_date"), F.greatest(overdue, "received_at").alias("alert_at"))
         waiting = self._after(spark, batch_id - 1).where("not decided").drop("decided")
 
-        due = new.unionByName(waiting.drop("latest"))
-        versions = batch.select("case_id", F.col("received_at").alias("_arrived"), F.struct(*VERSION).alias("latest")).join(due, "case_id")
-        versions = versions.where("_arrived <= alert_at").drop("_arrived").unionByName(waiting)
+        watched = latest_in_time(new.withColumn("latest", F.lit(None).cast(LATEST)).unionByName(waiting), batch)
         now = batch.agg(F.unix_micros(F.max("received_at"))).first()[0] or 0
-        watched = versions.groupBy("case_id", "report_date", "alert_at").agg(F.max("latest").alias("latest"))
         write_batch_partition(watched.withColumn("decided", F.unix_micros("alert_at") <= now), self.watched, batch_id)
 
         decided = self._after(spark, batch_id).where("decided").select("case_id", "latest.*", "report_date", "alert_at")
@@ -74,5 +81,5 @@ def stream_overdue_investigations(spark: SparkSession, feed: DataFrame, out_dir:
     Rerunning with the same ``out_dir`` goes on after the last batch.
     """
     watch = OverdueWatch(out_dir)
-    run_available(feed.writeStream.foreachBatch(watch), join(out_dir, "_checkpoint"))
+    run_available(feed.select("case_id", "report_date", "received_at", *VERSION).writeStream.foreachBatch(watch), join(out_dir, "_checkpoint"))
     return watch.alerts.current(spark)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 import rows as R
 
-from casewatch.streaming.overdue import OverdueWatch
+from casewatch.streaming.overdue import LATEST, OverdueWatch, latest_in_time
 
 
 def at(day, hour=0):
@@ -45,3 +45,11 @@ def test_nothing_arrived(spark, tmp_path):
     watch = OverdueWatch(str(tmp_path))
     watch(R.cases(spark, []), 0)
     assert watch.alerts.current(spark).count() == 0
+
+
+def test_versions_move_once_to_find_the_latest(spark):
+    columns = f"case_id string, report_date date, alert_at timestamp, latest {LATEST}"
+    due = spark.createDataFrame([("a", at(1).date(), at(23), None)], columns)
+    found = latest_in_time(due, R.cases(spark, [report("a", 1, at(2)), report("a", 2, at(22)), report("a", 3, at(24)), report("b", 4, at(2))]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # cases and versions
+    assert [(r.case_id, r.latest.record_seq) for r in found.collect()] == [("a", 2)]
